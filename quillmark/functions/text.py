@@ -80,12 +80,20 @@ def words(text: Column) -> Column:
 
 
 def _mean_std(lengths: Column) -> tuple[Column, Column, Column]:
-    """(count, mean, population std) of an array of numbers; 0, 0, 0 when empty."""
-    n = F.size(lengths)
-    total = F.aggregate(lengths, F.lit(0.0), lambda acc, x: acc + x)
-    mean = F.when(n > 0, total / n).otherwise(F.lit(0.0))
-    sq = F.aggregate(lengths, F.lit(0.0), lambda acc, x: acc + (x - mean) * (x - mean))
-    std = F.when(n > 0, F.sqrt(sq / n)).otherwise(F.lit(0.0))
+    """(count, mean, population std) of an array of numbers; 0, 0, 0 when empty.
+
+    One pass with a (n, sum, sum of squares) accumulator. Lambdas here and below
+    refer only to their own variables: an outer array named inside a lambda body
+    would be recomputed for every element.
+    """
+    acc0 = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("s"),
+                    F.lit(0.0).alias("ss"))
+    acc = F.aggregate(lengths, acc0, lambda a, x: F.struct(
+        (a["n"] + 1).alias("n"), (a["s"] + x).alias("s"), (a["ss"] + x * x).alias("ss")))
+    n = acc["n"]
+    mean = F.when(n > 0, acc["s"] / n).otherwise(F.lit(0.0))
+    var = F.when(n > 0, acc["ss"] / n - mean * mean).otherwise(F.lit(0.0))
+    std = F.sqrt(F.greatest(var, F.lit(0.0)))
     return n, mean, std
 
 
@@ -129,12 +137,20 @@ def sentence_columns(text: Column) -> dict[str, Column]:
 
 
 def _run_lengths(sorted_arr: Column) -> Column:
-    """Lengths of the runs of equal neighbours in a sorted array."""
+    """Lengths of the runs of equal neighbours in a sorted array, in linear time."""
     n = F.size(sorted_arr)
-    starts = F.filter(F.sequence(F.lit(0), F.greatest(n - 1, F.lit(0))),
-                      lambda i: (i < n) & ((i == 0) | (F.get(sorted_arr, i) != F.get(sorted_arr, i - 1))))
+    rest = F.greatest(n - 1, F.lit(0))
+    # changed[i] is true when element i + 1 starts a new run.
+    changed = F.zip_with(F.slice(sorted_arr, 1, F.greatest(rest, F.lit(1))),
+                         F.slice(sorted_arr, 2, F.greatest(rest, F.lit(1))),
+                         lambda a, b: a != b)
+    starts_after = F.filter(F.transform(changed, lambda c, i: F.when(c, i + 1)),
+                            lambda x: x.isNotNull())
+    starts = F.when(n > 0, F.concat(F.array(F.lit(0)), starts_after)).otherwise(
+        F.array().cast("array<int>"))
     ends = F.concat(F.slice(starts, 2, F.greatest(F.size(starts), F.lit(1))), F.array(n))
-    return F.zip_with(starts, ends, lambda a, b: b - a)
+    return F.when(n > 0, F.zip_with(starts, ends, lambda a, b: b - a)).otherwise(
+        F.array().cast("array<int>"))
 
 
 def lexical_columns(text: Column) -> dict[str, Column]:

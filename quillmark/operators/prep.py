@@ -17,14 +17,26 @@ ESSAY_COLUMNS = ["essay_id", "prompt_id", "batch", "text", "written_at", "receiv
 BATCHES = ("train", "test")
 
 
+def text_partitions(df: DataFrame) -> int:
+    """Partition count for text-heavy work: the session's ``spark.sql.shuffle.partitions``."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def current_essays(essays: DataFrame, keep_unknown_batch: bool = False) -> DataFrame:
     """One row per essay_id: the delivery with the latest received_at.
 
     Adds ``versions`` (distinct received_at values of the id) and ``usable`` (the
     text holds a character that is not Unicode whitespace). Null text becomes ''.
     Rows whose batch is not 'train' or 'test' are dropped unless asked to keep them.
+
+    The deliveries are hash-partitioned on essay_id into a fixed number of
+    partitions before the aggregation, which reuses that partitioning. Text is
+    small on disk but costly to analyse, so adaptive execution would otherwise
+    merge the whole table into a task or two; a fixed count keeps the feature
+    work spread over the cluster at the price of no extra exchange.
     """
     src = essays if keep_unknown_batch else essays.filter(F.col("batch").isin(*BATCHES))
+    src = src.repartition(text_partitions(src), "essay_id")
     latest = (src.groupBy("essay_id")
               .agg(F.max_by(F.struct(*[c for c in ESSAY_COLUMNS if c != "essay_id"]),
                             F.col("received_at")).alias("r"),
