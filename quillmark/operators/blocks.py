@@ -44,7 +44,7 @@ def dense_block(indptr: np.ndarray, cols: np.ndarray, vals: np.ndarray,
 
 def _list_column(matrix: np.ndarray) -> pa.Array:
     n, m = matrix.shape
-    offsets = pa.array(np.arange(0, (n + 1) * m, m, dtype=np.int32) if n else np.zeros(1, np.int32))
+    offsets = pa.array((np.arange(n + 1) * m).astype(np.int32))
     return pa.ListArray.from_arrays(offsets, pa.array(matrix.reshape(-1), pa.float64()))
 
 

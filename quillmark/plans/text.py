@@ -129,3 +129,19 @@ def char_ngram_hash(spark: SparkSession, root: str, n_min: int = 3, n_max: int =
     One sparse row per essay: ascending ``bucket_ids`` with their ``counts``.
     """
     return char_ngram_counts(_current(spark, root), n_min, n_max, buckets)
+
+
+def char_lm_odds(spark: SparkSession, root: str, order: int = 3, k: int = 5, seed: int = 42) -> DataFrame:
+    """Mean and total log-odds of machine against human from per-class character models, per current essay.
+
+    Labelled training essays are scored out of fold (seeded stratified folds);
+    every other essay is scored by the model of all labelled essays.
+    """
+    from ..operators.charlm import log_odds
+    from .splits import assign_folds
+
+    t = Tables(spark, root)
+    essays = _current(spark, root)
+    folds = assign_folds(prep.labelled_essays(t.essays, t.essay_labels), k, seed)
+    rows = essays.join(folds, "essay_id", "left").select("essay_id", "text", "label", "fold")
+    return log_odds(rows, order)
