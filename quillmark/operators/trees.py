@@ -11,6 +11,7 @@ executor sees the same bags.
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -172,8 +173,30 @@ def fit_boosted(train: DataFrame, spec: BoostSpec, seed: int = 0, weight: str |
     return GBTClassifier(**params).fit(train)
 
 
+_CACHED: list[DataFrame] = []
+
+
+def release() -> None:
+    """Drop the in-memory copies made by ``cache``; their files stay, so later reads still work."""
+    while _CACHED:
+        _CACHED.pop().unpersist()
+
+
+def releasing(job):
+    """Run ``job`` and then drop the in-memory copies it cached (its written files remain)."""
+    @functools.wraps(job)
+    def run(*args, **kwargs):
+        try:
+            return job(*args, **kwargs)
+        finally:
+            release()
+    return run
+
+
 def cache(df: DataFrame, job: str, out_dir: str | None = None) -> DataFrame:
     """Write ``df`` under the shared workspace and keep the scan in memory (short lineage)."""
     spark = df.sparkSession
     run = workspace.run_dir(spark, job, out_dir)
-    return workspace.materialize(spark, df, f"{run}/rows").persist(StorageLevel.MEMORY_AND_DISK)
+    out = workspace.materialize(spark, df, f"{run}/rows").persist(StorageLevel.MEMORY_AND_DISK)
+    _CACHED.append(out)
+    return out

@@ -34,13 +34,17 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return ``spark.checkpoint.dir``, setting a fresh local folder only when it is unset."""
+    """The shared folder for checkpoints and written tables.
+
+    ``spark.checkpoint.dir`` (set by the cluster) wins; otherwise the context's
+    checkpoint folder; only when neither is set is a fresh local folder taken,
+    which suits a single machine only.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
-        if not spark.conf.get("spark.checkpoint.dir", None):
-            spark.conf.set("spark.checkpoint.dir", current)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(current)
         return current
     path = tempfile.mkdtemp(prefix="quillmark-")
     spark.sparkContext.setCheckpointDir(path)
-    spark.conf.set("spark.checkpoint.dir", path)
     return path
