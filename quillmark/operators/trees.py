@@ -147,7 +147,7 @@ def svm_fit(train: DataFrame, reg: float, weight: str, max_iter: int = 1000, tol
 
 @dataclass
 class BoostSpec:
-    """Boosting settings: trees, step, depth, bins, row and column sampling, early stopping."""
+    """Boosting settings: rounds, step, depth, bins, row and column sampling, early-stopping patience."""
     max_iter: int = 60
     step_size: float = 0.06
     max_depth: int = 6
@@ -155,22 +155,47 @@ class BoostSpec:
     subsample: float = 0.81
     feature_subset: str = "0.41"
     min_instances: int = 39
-    validation_tol: float = 1e-6
+    patience: int = 40
+
+
+def patience_stop(losses: Sequence[float], patience: int) -> int:
+    """Rounds to keep: the best round seen before ``patience`` rounds in a row fail to beat it."""
+    best, best_i = float("inf"), 0
+    for i, loss in enumerate(losses):
+        if loss < best:
+            best, best_i = loss, i
+        elif i - best_i >= patience:
+            break
+    return best_i + 1
 
 
 def fit_boosted(train: DataFrame, spec: BoostSpec, seed: int = 0, weight: str | None = None,
                 validation: str | None = None):
-    """GBTClassifier with row weights and early stopping on the rows flagged by ``validation``."""
+    """GBTClassifier with row weights; with a ``validation`` flag column, early stopping with patience.
+
+    Flagged rows are held out of the fit. All ``max_iter`` rounds are fitted, the
+    validation loss of every prefix is read from the model, and when patience
+    stops earlier the model is refitted with that many rounds (the same seed and
+    rows give the same first rounds).
+    """
     params = dict(labelCol="label", featuresCol="features", maxIter=spec.max_iter,
                   stepSize=spec.step_size, maxDepth=spec.max_depth, maxBins=spec.max_bins,
                   subsamplingRate=spec.subsample, featureSubsetStrategy=spec.feature_subset,
                   minInstancesPerNode=spec.min_instances, seed=seed, lossType="logistic")
     if weight:
         params["weightCol"] = weight
-    if validation:
-        params["validationIndicatorCol"] = validation
-        params["validationTol"] = spec.validation_tol
-    return GBTClassifier(**params).fit(train)
+    if not validation:
+        return GBTClassifier(**params).fit(train)
+    fit_rows = train.filter(~F.col(validation))
+    model = GBTClassifier(**params).fit(fit_rows)
+    val_rows = train.filter(F.col(validation))
+    if val_rows.limit(1).count() == 0:
+        return model
+    keep = patience_stop(model.evaluateEachIteration(val_rows), spec.patience)
+    if keep < spec.max_iter:
+        params["maxIter"] = keep
+        model = GBTClassifier(**params).fit(fit_rows)
+    return model
 
 
 _CACHED: list[DataFrame] = []
