@@ -21,41 +21,54 @@ from .text_features import char_ngrams
 
 
 def essay_grams(essays: DataFrame, order: int = 3) -> DataFrame:
-    """(essay_id, gram, n) counts of character n-grams per essay."""
+    """(essay_id, label, fold, gram, n): character n-gram counts per essay.
+
+    Essays arrive hash-partitioned by essay_id, which already clusters every
+    (essay, gram) group, so the count needs no exchange.
+    """
     chars = F.regexp_extract_all(F.col("text"), F.lit(r"(?s)."), 0)
-    return (essays.select("essay_id", F.explode(char_ngrams(chars, order)).alias("gram"))
-            .groupBy("essay_id", "gram").agg(F.count(F.lit(1)).alias("n")))
+    return (essays.select("essay_id", "label", "fold", F.explode(char_ngrams(chars, order)).alias("gram"))
+            .groupBy("essay_id", "label", "fold", "gram").agg(F.count(F.lit(1)).alias("n")))
+
+
+def _per_fold(rows: DataFrame, key: str, one: str, zero: str) -> DataFrame:
+    """Per ``key``: class totals and a map fold -> (class-1 count, class-0 count)."""
+    by_fold = rows.groupBy(key, "fold").agg(
+        F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("c1"),
+        F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("c0"))
+    return by_fold.groupBy(key).agg(
+        F.sum("c1").alias(one), F.sum("c0").alias(zero),
+        F.map_from_entries(F.collect_list(F.struct("fold", F.struct("c1", "c0")))).alias(f"{key}_folds"))
 
 
 def log_odds(essays: DataFrame, order: int = 3) -> DataFrame:
     """(essay_id, mean_log_odds, total_log_odds, n_grams) for essays (essay_id, text, label, fold).
 
     ``label`` and ``fold`` are NULL for essays that are only scored; labelled
-    essays with a fold are scored by the model of the other folds.
+    essays with a fold are scored by the model of the other folds. The model is
+    one table keyed by n-gram (class totals, per-fold counts and the same for
+    the n-gram's context), so the per-essay counts meet it in a single join.
     """
-    grams = essay_grams(essays.select("essay_id", "text"), order)
-    keys = essays.select("essay_id", "label", "fold")
-    labelled = grams.join(keys.filter(F.col("label").isNotNull()), "essay_id")
-    by_fold = labelled.groupBy("fold", "gram").agg(
-        F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).alias("f1"),
-        F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).alias("f0"))
-    totals = by_fold.groupBy("gram").agg(F.sum("f1").alias("t1"), F.sum("f0").alias("t0"))
+    grams = essay_grams(essays, order)
+    labelled = grams.filter(F.col("label").isNotNull())
     alphabet = (labelled.select(F.explode(F.split(F.col("gram"), "")).alias("ch"))
                 .agg(F.count_distinct("ch")).first()[0]) or 1
-    ctx = F.substring(F.col("gram"), 1, order - 1)
-    fold_ctx = by_fold.groupBy("fold", ctx.alias("ctx")).agg(F.sum("f1").alias("cf1"), F.sum("f0").alias("cf0"))
-    tot_ctx = totals.groupBy(ctx.alias("ctx")).agg(F.sum("t1").alias("ct1"), F.sum("t0").alias("ct0"))
-    rows = (grams.join(keys, "essay_id")
-            .join(totals, "gram", "left")
-            .join(by_fold, ["fold", "gram"], "left")
-            .withColumn("ctx", ctx)
-            .join(tot_ctx, "ctx", "left")
-            .join(fold_ctx, ["fold", "ctx"], "left"))
+    per_gram = _per_fold(labelled, "gram", "t1", "t0")
+    per_ctx = _per_fold(labelled.withColumn("ctx", F.substring("gram", 1, order - 1)), "ctx", "x1", "x0")
+    # every n-gram seen in any essay, so an unseen n-gram still finds its context's counts
+    universe = grams.select("gram").distinct()
+    model = (universe.join(per_gram, "gram", "left")
+             .withColumn("ctx", F.substring("gram", 1, order - 1))
+             .join(per_ctx, "ctx", "left"))
+    rows = grams.join(model, "gram")
     z = F.lit(0)
-    c1 = F.coalesce("t1", z) - F.coalesce("f1", z)
-    c0 = F.coalesce("t0", z) - F.coalesce("f0", z)
-    x1 = F.coalesce("ct1", z) - F.coalesce("cf1", z)
-    x0 = F.coalesce("ct0", z) - F.coalesce("cf0", z)
+
+    def held_out(total: str, folds: str, field: str):
+        own = F.when(F.col("fold").isNotNull(), F.element_at(F.col(folds), F.col("fold"))[field])
+        return F.coalesce(F.col(total), z) - F.coalesce(own, z)
+
+    c1, c0 = held_out("t1", "gram_folds", "c1"), held_out("t0", "gram_folds", "c0")
+    x1, x0 = held_out("x1", "ctx_folds", "c1"), held_out("x0", "ctx_folds", "c0")
     v = F.lit(float(alphabet))
     lo = F.col("n") * (F.ln((c1 + 1) / (x1 + v)) - F.ln((c0 + 1) / (x0 + v)))
     per = rows.groupBy("essay_id").agg(F.sum(lo).alias("total_log_odds"), F.sum("n").alias("n_grams"))
