@@ -156,7 +156,7 @@ def _run_lengths(sorted_arr: Column) -> Column:
 def lexical_columns(text: Column) -> dict[str, Column]:
     toks = F.regexp_extract_all(F.lower(text), F.lit(LEX_TOKEN_RE), 0)
     t = F.size(toks)
-    runs = _run_lengths(F.array_sort(toks))
+    runs = _run_lengths(F.sort_array(toks))
     hapax = F.size(F.filter(runs, lambda r: r == 1))
     bigrams = F.zip_with(F.slice(toks, 1, F.greatest(t - 1, F.lit(1))),
                          F.slice(toks, 2, F.greatest(t - 1, F.lit(1))),
@@ -188,7 +188,7 @@ def style_columns(text: Column) -> dict[str, Column]:
     sent_lens = F.filter(F.transform(sent_pieces, lambda p: F.regexp_count(p, F.lit(STYLE_TOKEN_RE)).cast("double")),
                          lambda c: c > 0)
     _, _, sent_std = _mean_std(sent_lens)
-    runs = _run_lengths(F.array_sort(low))
+    runs = _run_lengths(F.sort_array(low))
     hapax = F.size(F.filter(runs, lambda r: r == 1))
     top10 = F.aggregate(F.slice(F.sort_array(runs, asc=False), 1, 10), F.lit(0), lambda a, x: a + x)
     return {
