@@ -46,7 +46,7 @@ def merge_essays(old: DataFrame, new: DataFrame) -> DataFrame:
     rows = old.select("essay_id", "prompt_id", "batch", "text", "written_at", "received_at", "seen").unionByName(fresh)
     latest = rows.groupBy("essay_id").agg(
         F.max_by(F.struct("prompt_id", "batch", "text", "written_at", "received_at"), F.col("received_at")).alias("r"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"))
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"))
     return latest.select("essay_id", "r.prompt_id", "r.batch", "r.text", "r.written_at", "r.received_at",
                          F.size("seen").cast("int").alias("versions"), "seen")
 
@@ -81,7 +81,7 @@ def merge_labels(old: DataFrame, new: DataFrame) -> DataFrame:
     rows = old.select("essay_id", "label", "labeled_at", "seen").unionByName(fresh)
     latest = rows.groupBy("essay_id").agg(
         F.max_by(F.struct("label", "labeled_at"), F.col("labeled_at")).alias("r"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"))
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"))
     return latest.select("essay_id", "r.label", "r.labeled_at", F.size("seen").cast("int").alias("n_records"),
                          "seen")
 
