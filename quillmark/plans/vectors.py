@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.expressions import VOCAB_SIZE
+from ..functions.expressions import VOCAB_SIZE, vector_problem
 from ..operators import prep
 from ..operators.shift import ks_distance
 from ..operators.vectors import binarize, profile_by_class, term_range, to_long
@@ -55,3 +55,34 @@ def ks_drift_terms(spark: SparkSession, root: str) -> DataFrame:
             .select("term_id", F.lit(n.get(0, 0)).cast("bigint").alias("n_train"),
                     F.lit(n.get(1, 0)).cast("bigint").alias("n_test"),
                     F.coalesce("ks", F.lit(0.0)).alias("ks")))
+
+
+def feature_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Checks learners rely on, as one row per side (train, test) of the supplied vectors.
+
+    Counts rows, rows without a valid vector, and invalid vectors by reason
+    (length mismatch, term out of range, unsorted terms, non-finite or negative
+    weights; complement naive Bayes needs non-negative weights), the widest term
+    id seen, and for the training side whether both labels are present. ``ok``
+    is true when nothing blocks training or scoring.
+    """
+    t = Tables(spark, root)
+    essays = prep.current_essays(t.essays).select("essay_id", "batch")
+    labels = prep.valid_labels(t.essay_labels)
+    vec = prep.distinct_vectors(t.essay_vectors).withColumn("problem", vector_problem())
+    rows = (essays.join(vec, "essay_id", "left").join(labels, "essay_id", "left")
+            .withColumn("label", F.when(F.col("batch") == "train", F.col("label"))))
+    out = rows.groupBy(F.col("batch").alias("side")).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(F.col("term_ids").isNull()).alias("n_without_vector"),
+        F.count_if(F.col("problem") == "length_mismatch").alias("n_length_mismatch"),
+        F.count_if(F.col("problem") == "term_out_of_range").alias("n_term_out_of_range"),
+        F.count_if(F.col("problem") == "terms_not_ascending").alias("n_terms_not_ascending"),
+        F.count_if(F.col("problem") == "weight_not_finite").alias("n_weight_not_finite"),
+        F.count_if(F.col("problem") == "weight_negative").alias("n_weight_negative"),
+        F.max(F.array_max("term_ids")).alias("max_term_id"),
+        F.count_if(F.col("label") == 0).alias("n_label_0"),
+        F.count_if(F.col("label") == 1).alias("n_label_1"))
+    both = (F.col("side") != "train") | ((F.col("n_label_0") > 0) & (F.col("n_label_1") > 0))
+    return out.select("*", both.alias("both_labels_present"),
+                      (both & (F.col("n_rows") > 0)).alias("ok"))
