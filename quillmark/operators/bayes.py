@@ -41,12 +41,20 @@ def class_term_sums(rows: DataFrame, group: str | None = None,
     keys = [group] if group else []
     sums = (to_long(rows, keep=keys + ["label"])
             .groupBy(*keys, "label", "term_id").agg(F.sum(F.col("value").cast("double")).alias("s"))
-            .collect())
-    groups = sorted({r[group] for r in sums}) if group else [0]
-    pos = {g: i for i, g in enumerate(groups)}
+            .toArrow())
+    label = sums.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
+    term = sums.column("term_id").to_numpy(zero_copy_only=False).astype(np.int64)
+    value = sums.column("s").to_numpy(zero_copy_only=False)
+    if group:
+        gvals = sums.column(group).to_pylist()
+        groups = sorted(set(gvals))
+        pos = {g: i for i, g in enumerate(groups)}
+        gidx = np.array([pos[g] for g in gvals], dtype=np.int64)
+    else:
+        groups = [0]
+        gidx = np.zeros(len(label), dtype=np.int64)
     out = np.zeros((len(groups), 2, width))
-    for r in sums:
-        out[pos[r[group]] if group else 0, int(r["label"]), int(r["term_id"]) - 1] = r["s"]
+    out[gidx, label, term - 1] = value
     return groups, out
 
 
