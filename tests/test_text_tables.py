@@ -39,11 +39,19 @@ def test_pattern_counts_match_python(spark, folder):
             assert got[essay_id][name] == len(regex.findall(pat, t)), (essay_id, name)
 
 
+def first_tokens(t, n=180):
+    return regex.match(rf"(?s)(?:[^\p{{L}}\p{{Nd}}']*+[\p{{L}}\p{{Nd}}']++){{0,{n}}}", t).group(0)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_style_nine_matches_python(spark, folder):
+@pytest.mark.parametrize("windowed", [False, True])
+def test_style_nine_matches_python(spark, folder, windowed):
     root = str(data_dir() / folder)
-    got = {r["essay_id"]: r for r in text.essay_style_nine(spark, root).collect()}
+    job = text.windowed_style_features if windowed else text.essay_style_nine
+    got = {r["essay_id"]: r for r in job(spark, root).collect()}
     for essay_id, t in current_texts(root):
+        if windowed:
+            t = first_tokens(t)
         toks = regex.findall(r"[\p{L}\p{Nd}']+", t)
         n = len(toks)
         low = [x.lower() for x in toks]
