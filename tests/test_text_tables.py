@@ -75,3 +75,43 @@ def test_style_nine_matches_python(spark, folder, windowed):
         }
         for k, v in want.items():
             assert got[essay_id][k] == pytest.approx(v, rel=1e-9, abs=1e-9), (essay_id, k)
+
+
+LLM = ["additionally", "benefits", "challenges", "comprehensive", "crucial", "diverse", "ensuring",
+       "furthermore", "implications", "insights", "moreover", "potential", "providing", "significant",
+       "significantly", "understanding", "valuable"]
+HEDGES = ["basically", "bit", "couple", "generally", "mostly", "pretty", "probably", "quite", "usually"]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_vocab_patterns_match_python(spark, folder):
+    root = str(data_dir() / folder)
+    got = {r["essay_id"]: r for r in text.essay_vocab_patterns(spark, root).collect()}
+    pats = {
+        "llm_vocab": rf"(?i)(?<![{WC}])(?:{'|'.join(LLM)})(?![{WC}])",
+        "hedging": rf"(?i)(?<![{WC}])(?:{'|'.join(HEDGES)})(?![{WC}])",
+        "conclusion": r"(?i)in conclusion|in summary|overall,|it is important to",
+        "however": r"(?i)however,",
+    }
+    for essay_id, t in current_texts(root):
+        n_words = len(regex.findall(rf"[^{WS}]+", t))
+        assert got[essay_id]["n_words"] == n_words
+        for name, pat in pats.items():
+            c = len(regex.findall(pat, t))
+            assert got[essay_id][name] == c, (essay_id, name)
+            assert got[essay_id][f"{name}_per_kw"] == pytest.approx(1000 * c / max(n_words, 1))
+
+
+def test_char_ngram_buckets_match_python(spark):
+    import xxhash
+
+    root = str(data_dir() / "sf0.01")
+    got = {r["essay_id"]: dict(zip(r["bucket_ids"], r["counts"]))
+           for r in text.char_ngram_hash(spark, root).collect()}
+    for essay_id, t in current_texts(root):
+        want = {}
+        for n in (3, 4, 5):
+            for i in range(len(t) - n + 1):
+                b = xxhash.xxh64_intdigest(t[i:i + n].encode("utf-8"), seed=42) % 32768
+                want[b] = want.get(b, 0) + 1
+        assert got[essay_id] == want, essay_id
