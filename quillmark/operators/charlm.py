@@ -24,11 +24,12 @@ def essay_grams(essays: DataFrame, order: int = 3) -> DataFrame:
     """(essay_id, label, fold, gram, n): character n-gram counts per essay.
 
     Essays arrive hash-partitioned by essay_id, which already clusters every
-    (essay, gram) group, so the count needs no exchange.
+    (essay, gram) group, so the count needs no exchange. An essay too short for
+    any n-gram keeps one row with a NULL gram and n = 0.
     """
     chars = F.regexp_extract_all(F.col("text"), F.lit(r"(?s)."), 0)
-    return (essays.select("essay_id", "label", "fold", F.explode(char_ngrams(chars, order)).alias("gram"))
-            .groupBy("essay_id", "label", "fold", "gram").agg(F.count(F.lit(1)).alias("n")))
+    return (essays.select("essay_id", "label", "fold", F.explode_outer(char_ngrams(chars, order)).alias("gram"))
+            .groupBy("essay_id", "label", "fold", "gram").agg(F.count("gram").alias("n")))
 
 
 def _per_fold(rows: DataFrame, key: str, one: str, zero: str) -> DataFrame:
@@ -60,7 +61,7 @@ def log_odds(essays: DataFrame, order: int = 3) -> DataFrame:
     model = (universe.join(per_gram, "gram", "left")
              .withColumn("ctx", F.substring("gram", 1, order - 1))
              .join(per_ctx, "ctx", "left"))
-    rows = grams.join(model, "gram")
+    rows = grams.join(model, "gram", "left")
     z = F.lit(0)
 
     def held_out(total: str, folds: str, field: str):
@@ -72,8 +73,8 @@ def log_odds(essays: DataFrame, order: int = 3) -> DataFrame:
     v = F.lit(float(alphabet))
     lo = F.col("n") * (F.ln((c1 + 1) / (x1 + v)) - F.ln((c0 + 1) / (x0 + v)))
     per = rows.groupBy("essay_id").agg(F.sum(lo).alias("total_log_odds"), F.sum("n").alias("n_grams"))
-    return (essays.select("essay_id").join(per, "essay_id", "left")
-            .select("essay_id",
-                    F.coalesce(F.col("total_log_odds") / F.col("n_grams"), F.lit(0.0)).alias("mean_log_odds"),
-                    F.coalesce("total_log_odds", F.lit(0.0)).alias("total_log_odds"),
-                    F.coalesce("n_grams", F.lit(0)).cast("bigint").alias("n_grams")))
+    total = F.coalesce("total_log_odds", F.lit(0.0))
+    return per.select("essay_id",
+                      F.when(F.col("n_grams") > 0, total / F.col("n_grams")).otherwise(F.lit(0.0)).alias("mean_log_odds"),
+                      total.alias("total_log_odds"),
+                      F.col("n_grams").cast("bigint").alias("n_grams"))
