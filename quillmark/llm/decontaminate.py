@@ -25,34 +25,43 @@ PLACEHOLDERS = "#@~"
 
 @dataclass(frozen=True)
 class TemplateSpec:
-    """``window``: words in a window. ``share``: part of an item's windows that a copy must have."""
+    """``window``: words in a window. ``stride``: documents are looked up at every so many words.
 
-    window: int = 9
+    Every passage of ``window + stride - 1`` words or more that a document shares with an
+    item is found. ``share`` is the part of an item that a copy must have.
+    """
+
+    window: int = 8
+    stride: int = 4
     share: float = 0.4
     #: Benchmark windows up to this many rows (about 60 MB) are sent to every task, more are joined by shuffle.
     broadcast_rows: int = 2_000_000
 
 
 def raw_words(text: Column) -> Column:
-    """The words with a letter or digit, as written."""
-    plain = F.translate(F.coalesce(text, F.lit("")), PLACEHOLDERS, "")
-    return F.filter(F.split(plain, r"\s+"), lambda w: w.rlike(r"[\p{L}\p{N}]"))
+    """Runs of letters and digits, as written."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+"), "")
 
 
 def template_words(text: Column) -> Column:
     """The template, one element for each of ``raw_words``."""
-    plain = F.translate(F.coalesce(text, F.lit("")), PLACEHOLDERS, "")
-    numbers = F.regexp_replace(plain, r"(?<!\S)[^\s\p{N}]*+\p{N}\S*", "#")
+    plain = F.coalesce(text, F.lit(""))
+    numbers = F.regexp_replace(F.regexp_replace(F.translate(plain, PLACEHOLDERS, " " * len(PLACEHOLDERS)),
+                                                r"\p{N}+", "#"),
+                               rf"(?<=# )(?:{'|'.join(UNITS)})(?![\p{{L}}#])", "~")
+    known = F.when(plain.rlike(rf"[\p{{N}}{PLACEHOLDERS}]"), numbers).otherwise(plain)
     # A capital letter inside a sentence starts a name; one that follows a full stop does not.
-    names = F.regexp_replace(numbers, r"(?<=[\p{L}#,;]\s)\p{Lu}[\p{L}'’-]*", "@")
-    units = F.regexp_replace(names, rf"(?<=#\s)(?:{'|'.join(UNITS)})(?![\p{{L}}])", "~")
-    letters = F.regexp_replace(F.lower(units), r"[^\p{L}\s#@~]+", "")
-    return F.filter(F.split(letters, r"\s+"), lambda w: w != "")
+    names = F.regexp_replace(known, r"\p{Lu}(?<=[\p{L}#,;]\s\p{Lu})\p{L}*", "@")
+    return F.array_remove(F.split(names, rf"[^\p{{L}}{PLACEHOLDERS}]+"), "")
+
 
+def is_slot(word: Column) -> Column:
+    return word.rlike(f"[{PLACEHOLDERS}]")
 
-def windows(words: Column, size: int) -> Column:
-    """Hashes of all runs of ``size`` words; a shorter text is one run, no words give none."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+
+def windows(words: Column, size: int, stride: int = 1) -> Column:
+    """Positions and hashes of runs of ``size`` words; a shorter text is one run, no words give none."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)), F.lit(stride))
     return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size))))
 
 
@@ -62,8 +71,9 @@ def benchmark_windows(benchmark: DataFrame, spec: TemplateSpec, item: str, text:
     hashed = templates.select("item", "words", windows(F.col("words"), spec.window).alias("hashes"))
     return hashed.select("item", "words", F.size("hashes").alias("item_windows"),
                          F.posexplode("hashes").alias("item_at", "hash")).select(
-        "item", "item_at", "item_windows", "hash",
-        F.exists(F.slice("words", F.col("item_at") + 1, spec.window), lambda w: w.isin(*PLACEHOLDERS)).alias("slots"))
+        "item", "item_at", "item_windows",
+        F.exists(F.slice("words", F.col("item_at") + 1, spec.window), is_slot).alias("slots"),
+        "hash")
 
 
 def template_matches(docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec, key: str, item: str,
@@ -73,13 +83,17 @@ def template_matches(docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec,
     if known.count() <= spec.broadcast_rows:
         known = F.broadcast(known)
     own = docs.select(F.col(key).alias("doc"), template_words(F.col(text)).alias("words"))
-    own = own.select("doc", F.posexplode(windows(F.col("words"), spec.window)).alias("at", "hash"))
-    return own.join(known, "hash").drop("hash")
+    own = own.select("doc", F.posexplode(windows(F.col("words"), spec.window, spec.stride)).alias("step", "hash"))
+    return own.join(known, "hash").select("doc", (F.col("step") * spec.stride).alias("at"), "item", "item_at", "item_windows", "slots")
 
 
 def slot_conflicts(matches: DataFrame, docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec, key: str,
                    item: str, text: str) -> DataFrame:
-    """doc, item and shift of alignments where one benchmark value stands for two values or the reverse."""
+    """doc, item and shift of alignments whose slots do not fit.
+
+    One benchmark value stands for two values there, or the reverse; or values differ in a
+    window that is mostly placeholders and so says too little.
+    """
     places = (matches.filter("slots").groupBy("doc", "item")
               .agg(F.collect_set(F.struct("at", "item_at")).alias("places")))
     questions = benchmark.select(F.col(item).alias("item"), raw_words(F.col(text)).alias("asked"),
@@ -92,18 +106,20 @@ def slot_conflicts(matches: DataFrame, docs: DataFrame, benchmark: DataFrame, sp
 
     def values(place: Column) -> Column:
         steps = F.sequence(F.lit(1), F.least(F.lit(spec.window), F.size("template") - place["item_at"]))
-        slots = F.filter(steps, lambda k: F.element_at("template", place["item_at"] + k).isin(*PLACEHOLDERS))
+        slots = F.filter(steps, lambda k: is_slot(F.element_at("template", place["item_at"] + k)))
+        mostly = F.size(slots) * 2 > spec.window
         return F.transform(slots, lambda k: F.struct(
-            (place["at"] - place["item_at"]).alias("shift"),
+            (place["at"] - place["item_at"]).alias("shift"), mostly.alias("mostly"),
             F.lower(F.element_at("asked", place["item_at"] + k)).alias("was"),
             F.lower(F.element_at("said", place["at"] + k)).alias("now")))
 
     pairs = rows.select("doc", "item", F.explode(F.array_distinct(F.flatten(F.transform("places", values)))).alias("v"))
-    pairs = pairs.select("doc", "item", "v.shift", *[F.regexp_replace(f"v.{c}", r"[^\p{L}\p{N}]+$", "").alias(c)
-                                                     for c in ("was", "now")]).distinct()
-    counts = pairs.groupBy("doc", "item", "shift").agg(
-        F.count("was").alias("n"), F.countDistinct("was").alias("n_was"), F.countDistinct("now").alias("n_now"))
-    return counts.filter((F.col("n") > F.col("n_was")) | (F.col("n") > F.col("n_now"))).select("doc", "item", "shift")
+    counts = pairs.groupBy("doc", "item", "v.shift").agg(
+        F.countDistinct("v.was", "v.now").alias("n"), F.countDistinct("v.was").alias("n_was"),
+        F.countDistinct("v.now").alias("n_now"),
+        F.max(F.col("v.mostly") & (F.col("v.was") != F.col("v.now"))).alias("vague"))
+    return (counts.filter((F.col("n") > F.col("n_was")) | (F.col("n") > F.col("n_now")) | F.col("vague"))
+            .select("doc", "item", "shift"))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec = TemplateSpec(), key: str = "doc_id",
@@ -121,7 +137,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec = Tem
     good = matches.join(conflicts, same[0] & same[1] & same[2], "left_anti")
     return (good.groupBy(F.col("doc").alias(key), F.col("item").alias(item))
             .agg(F.countDistinct("item_at").alias("n_windows"), F.max("item_windows").alias("item_windows"))
-            .withColumn("share", F.col("n_windows") / F.col("item_windows"))
+            .withColumn("share", F.least(F.lit(1.0), F.col("n_windows") * spec.stride / F.col("item_windows")))
             .filter(F.col("share") >= spec.share).drop("item_windows"))
 
 
