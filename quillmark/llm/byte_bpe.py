@@ -25,7 +25,7 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 #: Bytes are written as the characters from here on: letters, none of them a space.
 FIRST_CHARACTER = 0x100
 #: Pre-tokens whose ids a Python worker remembers, and the longest one it keeps.
-REMEMBERED, LONGEST_REMEMBERED = 400_000, 48
+REMEMBERED, LONGEST_REMEMBERED = 250_000, 48
 
 
 def read_ranks(path: str) -> list[bytes]:
