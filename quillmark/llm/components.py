@@ -19,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     spark = links.sparkSession
     folder = run_dir(spark, "components")
     edges = materialize(spark, ordered(links.select("a", "b")), f"{folder}/start")
-    step = 0
+    step, seen = 0, None
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -27,9 +27,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         nearest = edges_to_smallest(ordered(larger))
         step += 1
         new = materialize(spark, nearest, f"{folder}/step-{step}")
-        if signature(new) == signature(edges):
+        edges, before, seen = new, seen, signature(new)
+        if seen == before:
             break
-        edges = new
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return members.union(members.select("component", "component")).distinct()
 

@@ -6,7 +6,7 @@ first, so that passages found in very many texts bring few together, and must th
 share first elements under further orders before their overlap is counted.
 
 Texts with equal sets are one node. Inside a group of near copies not all pairs are formed:
-each text is first compared with one other of each group, and only texts still in different
+each text is first compared with the one that it shares most with, and only texts still in different
 components are compared further.
 """
 
@@ -123,11 +123,15 @@ def may_link(a: str, b: str, spec: JaccardSpec) -> Column:
 
 
 def shared_elements(nodes: DataFrame) -> DataFrame:
-    """element, own and other (node, size, at) for first elements found in different sets; other is one of them."""
+    """element, own and other (at, size, node) for first elements found in different sets.
+
+    ``other`` is the set with the fewest rarer elements: among near copies, the least edited.
+    """
     firsts = nodes.select("node", "size", F.posexplode("first").alias("at", "element")).select(
-        "element", F.struct("node", "size", "at").alias("own"))
-    several = (firsts.groupBy("element").agg(F.min("own").alias("other"), F.max("own.node").alias("last"))
-               .filter(F.col("other.node") != F.col("last")).drop("last"))
+        "element", F.struct("at", "size", "node").alias("own"))
+    several = (firsts.groupBy("element")
+               .agg(F.min("own").alias("other"), F.min("own.node").alias("least"), F.max("own.node").alias("last"))
+               .filter("least != last").drop("least", "last"))
     return firsts.join(several, "element").distinct()
 
 
@@ -187,8 +191,9 @@ def link_components(docs: DataFrame, text: str = "text", spec: JaccardSpec = Jac
     rows = nodes.groupBy("node").agg(F.min("row").alias("row"))
     shared = materialize(spark, shared_elements(nodes), f"{folder}/shared")
 
-    first = shared.filter((F.col("own.node") != F.col("other.node")) & may_link("own", "other", spec)).select(
-        F.col("own.node").alias("a"), F.col("other.node").alias("b")).distinct()
+    met = shared.filter((F.col("own.node") != F.col("other.node")) & may_link("own", "other", spec)).groupBy(
+        F.col("own.node").alias("a"), F.col("other.node").alias("b")).count()
+    first = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     links = materialize(spark, verified(first, docs, rows, ranks, text, spec), f"{folder}/first")
 
     parts = connected_components(links)
