@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text in a group, and hashes in a part.
-GROUP_BYTES, PART_HASHES = 16 << 20, 4 << 20
+GROUP_BYTES, PART_HASHES = 6 << 20, 4 << 20
 
 
 @dataclass(frozen=True)
