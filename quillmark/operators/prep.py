@@ -54,6 +54,17 @@ def current_essays(essays: DataFrame, keep_unknown_batch: bool = False) -> DataF
     )
 
 
+def current_columns(essays: DataFrame, *columns: str) -> DataFrame:
+    """essay_id and the named short columns of each essay's latest delivery.
+
+    For jobs that don't need the text: only these columns are read and shuffled, with
+    map-side combining.
+    """
+    return (essays.filter(F.col("batch").isin(*BATCHES)).groupBy("essay_id")
+            .agg(F.max_by(F.struct(*columns), F.col("received_at")).alias("r"))
+            .select("essay_id", "r.*"))
+
+
 def current_labels(labels: DataFrame) -> DataFrame:
     """One row per essay_id: the label row with the latest labeled_at.
 
@@ -76,13 +87,13 @@ def valid_labels(labels: DataFrame) -> DataFrame:
 
 def labelled_essays(essays: DataFrame, labels: DataFrame) -> DataFrame:
     """Training rows: current essays with batch 'train' and a current label of 0 or 1."""
-    train = current_essays(essays).filter(F.col("batch") == "train").select("essay_id")
+    train = current_columns(essays, "batch").filter(F.col("batch") == "train").select("essay_id")
     return train.join(valid_labels(labels), "essay_id")
 
 
 def test_essays(essays: DataFrame) -> DataFrame:
     """essay_id of current essays with batch 'test'."""
-    return current_essays(essays).filter(F.col("batch") == "test").select("essay_id")
+    return current_columns(essays, "batch").filter(F.col("batch") == "test").select("essay_id")
 
 
 def distinct_vectors(vectors: DataFrame) -> DataFrame:
@@ -114,7 +125,10 @@ def vector_quarantine(vectors: DataFrame, essays: DataFrame) -> DataFrame:
 
 
 def distinct_scores(scores: DataFrame) -> DataFrame:
-    """model_scores with exact repeats once (rows equal in run_id, member, essay_id)."""
+    """model_scores with exact repeats once (rows equal in run_id, member, essay_id).
+
+    Filter first: repeats are equal in every column, and filters then reach the scan.
+    """
     return scores.dropDuplicates(["run_id", "member", "essay_id"])
 
 
@@ -123,10 +137,10 @@ def oof_scores(scores: DataFrame, labels: DataFrame, kind: str | None = None) ->
 
     Columns: run_id, model, kind, member, fold, essay_id, score, label, prediction.
     """
-    rows = distinct_scores(scores).filter(F.col("fold").isNotNull() & F.col("score").isNotNull())
+    rows = scores.filter(F.col("fold").isNotNull() & F.col("score").isNotNull())
     if kind:
         rows = rows.filter(F.col("kind") == kind)
-    return (rows.join(valid_labels(labels), "essay_id")
+    return (distinct_scores(rows).join(valid_labels(labels), "essay_id")
             .withColumn("prediction", default_prediction())
             .select("run_id", "model", "kind", "member", "fold", "essay_id", "score",
                     "label", "prediction"))
@@ -134,8 +148,8 @@ def oof_scores(scores: DataFrame, labels: DataFrame, kind: str | None = None) ->
 
 def test_scores(scores: DataFrame, kind: str | None = None) -> DataFrame:
     """Test-essay scores (fold NULL), repeats once, null scores dropped, with the default prediction."""
-    rows = distinct_scores(scores).filter(F.col("fold").isNull() & F.col("score").isNotNull())
+    rows = scores.filter(F.col("fold").isNull() & F.col("score").isNotNull())
     if kind:
         rows = rows.filter(F.col("kind") == kind)
-    return (rows.withColumn("prediction", default_prediction())
+    return (distinct_scores(rows).withColumn("prediction", default_prediction())
             .select("run_id", "model", "kind", "member", "essay_id", "score", "prediction"))

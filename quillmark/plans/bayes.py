@@ -93,7 +93,10 @@ def cnb_submission_job(spark: SparkSession, root: str, k: int = 5, out_dir: str
     scored = _explode_models(NB.score_deltas(_fold_index(fit, folds), per_fold, ["essay_id", "label", "fold"], group="g"),
                              ["essay_id", "label", "fold"])
     fold_f1 = M.macro_f1(scored, ["config", "fold"])
-    mean_f1 = fold_f1.groupBy("config").agg(F.avg("macro_f1").alias("mean_macro_f1"))
+    # Summed in fold order, so that equal settings get equal means and the first of them wins.
+    by_fold = fold_f1.groupBy("config").agg(F.array_sort(F.collect_list(F.struct("fold", "macro_f1"))).alias("f"))
+    mean_f1 = by_fold.select("config", (F.aggregate("f", F.lit(0.0), lambda total, x: total + x["macro_f1"])
+                                        / F.size("f")).alias("mean_macro_f1"))
     best = mean_f1.orderBy(F.col("mean_macro_f1").desc(), F.col("config")).first()
     alpha, norm = grid[best["config"]]
     _, all_sums = NB.class_term_sums(design.training_rows(t))

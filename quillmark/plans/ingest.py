@@ -104,7 +104,7 @@ def resolve_vectors(vectors: DataFrame, essays: DataFrame) -> tuple[DataFrame, D
                      F.size("term_ids").cast("int").alias("n_terms"),
                      (F.size("term_ids") == 0).alias("is_empty")))
     quarantine = prep.vector_quarantine(vectors, essays)
-    lacking = (prep.current_essays(essays).select("essay_id", "batch")
+    lacking = (prep.current_columns(essays, "batch")
                .join(vectors.select("essay_id"), "essay_id", "left_anti"))
     return table, quarantine, lacking
 

@@ -243,7 +243,7 @@ def slice_metrics_long(spark: SparkSession, root: str, share: float = 0.30) -> D
 def prompt_slice_metrics(spark: SparkSession, root: str, member: int = 0) -> DataFrame:
     """Macro-F1, label rate and predicted rate per model family and essay prompt."""
     t = Tables(spark, root)
-    cur = prep.current_essays(t.essays).select("essay_id", "prompt_id")
+    cur = prep.current_columns(t.essays, "prompt_id")
     rows = (prep.oof_scores(t.model_scores, t.essay_labels)
             .filter(F.col("member") == member).join(cur, "essay_id"))
     by = ["model", "prompt_id"]

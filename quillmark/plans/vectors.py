@@ -29,7 +29,7 @@ def class_profile(spark: SparkSession, root: str) -> DataFrame:
 def sparsity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Rows, width and density of the feature vectors for training and test essays."""
     t = Tables(spark, root)
-    cur = prep.current_essays(t.essays).select("essay_id", "batch")
+    cur = prep.current_columns(t.essays, "batch")
     rows = prep.valid_vectors(t.essay_vectors).join(cur, "essay_id").select(
         "batch", F.size(F.filter("weights", lambda w: w > 0)).alias("nnz"))
     return rows.groupBy("batch").agg(
@@ -43,7 +43,7 @@ def sparsity_profile(spark: SparkSession, root: str) -> DataFrame:
 def ks_drift_terms(spark: SparkSession, root: str) -> DataFrame:
     """Kolmogorov-Smirnov distance between training and test essays for every term weight."""
     t = Tables(spark, root)
-    cur = prep.current_essays(t.essays).select(
+    cur = prep.current_columns(t.essays, "batch").select(
         "essay_id", F.when(F.col("batch") == "train", 0).otherwise(1).alias("side"))
     rows = prep.valid_vectors(t.essay_vectors).join(cur, "essay_id")
     sizes = rows.groupBy("side").agg(F.count(F.lit(1)).alias("n"))
@@ -67,7 +67,7 @@ def feature_checks(spark: SparkSession, root: str) -> DataFrame:
     is true when nothing blocks training or scoring.
     """
     t = Tables(spark, root)
-    essays = prep.current_essays(t.essays).select("essay_id", "batch")
+    essays = prep.current_columns(t.essays, "batch")
     labels = prep.valid_labels(t.essay_labels)
     vec = prep.distinct_vectors(t.essay_vectors).withColumn("problem", vector_problem())
     rows = (essays.join(vec, "essay_id", "left").join(labels, "essay_id", "left")
@@ -84,5 +84,7 @@ def feature_checks(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col("label") == 0).alias("n_label_0"),
         F.count_if(F.col("label") == 1).alias("n_label_1"))
     both = (F.col("side") != "train") | ((F.col("n_label_0") > 0) & (F.col("n_label_1") > 0))
+    invalid = sum(F.col(f"n_{problem}") for problem in (
+        "length_mismatch", "term_out_of_range", "terms_not_ascending", "weight_not_finite", "weight_negative"))
     return out.select("*", both.alias("both_labels_present"),
-                      (both & (F.col("n_rows") > 0)).alias("ok"))
+                      (both & (F.col("n_rows") > 0) & (invalid == 0)).alias("ok"))

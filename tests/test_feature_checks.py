@@ -30,3 +30,7 @@ def test_feature_checks_count_rows_and_vectors(spark, folder):
     assert got["train"]["n_label_0"] == labels.get(0, 0)
     assert got["train"]["n_label_1"] == labels.get(1, 0)
     assert got["train"]["both_labels_present"] == (labels.get(0, 0) > 0 and labels.get(1, 0) > 0)
+    for r in got.values():
+        invalid = sum(r[c] for c in r.asDict() if c.startswith("n_") and c not in (
+            "n_rows", "n_without_vector", "n_label_0", "n_label_1"))
+        assert r["ok"] == (r["both_labels_present"] or r["side"] != "train") * (invalid == 0)

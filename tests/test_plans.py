@@ -4,7 +4,7 @@ scan, and results do not depend on how the input is partitioned."""
 import pytest
 
 from conftest import data_dir
-from quillmark.plans import bayes, splits, text
+from quillmark.plans import bayes, scores, splits, text, vectors
 
 
 def plan_text(df):
@@ -41,3 +41,14 @@ def test_results_do_not_depend_on_partitioning(spark, partitions):
         assert all(abs(cv[k] - base_cv[k]) < 1e-12 for k in cv)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.mark.parametrize("query", [splits.class_weights, splits.stratified_split, vectors.sparsity_profile])
+def test_jobs_without_text_do_not_read_it(spark, query):
+    plan = query(spark, str(data_dir() / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "received_at" in plan and "text:string" not in plan and "text#" not in plan
+
+
+def test_score_filters_reach_the_scan(spark):
+    plan = scores.macro_f1_by_run(spark, str(data_dir() / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "IsNotNull(fold)" in plan and "IsNotNull(score)" in plan
