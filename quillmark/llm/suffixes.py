@@ -26,16 +26,25 @@ RUN = 32
 SUFFIXES = "part int, shared binary, tail_sizes binary, tails binary, left_sizes binary, lefts binary, places binary"
 
 
+def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The smallest or largest of each ``width`` consecutive values, by doubling."""
+    reach = 1
+    while 2 * reach <= width:
+        values = best(values[:-reach], values[reach:])
+        reach *= 2
+    rest = width - reach
+    return best(values[:-rest], values[rest:]) if rest else values
+
+
 def anchors(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Position and hash of the smallest run in every ``size`` bytes of ``text``."""
+    """Position and hash of the smallest runs in every ``size`` bytes of ``text``."""
     hashes = byte_windows(np.frombuffer(text, np.uint8), RUN)
     width = size - RUN + 1
     if len(hashes) < width:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    least = np.lib.stride_tricks.sliding_window_view(hashes, width)
-    chosen = np.concatenate([least[k:k + 65536].argmin(axis=1) + np.arange(k, min(k + 65536, len(least)))
-                             for k in range(0, len(least), 65536)])
-    chosen = chosen[np.concatenate([[True], np.diff(chosen) != 0])]
+    least = sliding(np.minimum, hashes, width)
+    edge = np.zeros(width - 1, np.uint64)
+    chosen = np.flatnonzero(sliding(np.maximum, np.concatenate([edge, least, edge]), width) == hashes)
     return chosen, hashes[chosen]
 
 
@@ -122,15 +131,49 @@ def earlier_strings(rows: list[tuple[bytes, int, tuple]], size: int) -> Iterator
     A string that starts ``back`` bytes before its anchor is equal to another if the
     suffixes share the rest and the left contexts end in the same ``back`` bytes.
     """
+    if len(rows) == 2:
+        (a, _, (left_a, place_a)), (b, shared, (left_b, place_b)) = rows
+        back = common_prefix(left_a[::-1], left_b[::-1])
+        if back + shared >= size and place_a[1:] != place_b[1:]:
+            yield max(place_a, place_b, key=lambda place: place[1:]), -back, shared
+        return
+    # Of equal contexts all but the earliest occur earlier as a whole; only different ones are compared.
+    first_of: dict[tuple[bytes, bytes], tuple] = {}
+    for suffix, _, (left, place) in rows:
+        before = first_of.setdefault((suffix, left), place)
+        if place[1:] < before[1:]:
+            first_of[suffix, left] = place
+    different, shared = [], size
+    whole = {}
+    for suffix, prefix, (left, place) in rows:
+        shared = min(shared, prefix)
+        earliest = first_of[suffix, left]
+        if place == earliest and (suffix, left) not in whole:
+            whole[suffix, left] = True
+            different.append((suffix, shared, left, place))
+            shared = size
+        elif place[1:] != earliest[1:] and len(suffix) + len(left) >= size:
+            yield place, -len(left), len(suffix)
+    # A suffix shares most with a neighbour; where that and the left context are too short together, it has no equal.
+    able, prefix = [], size
+    for k, (suffix, shared, left, place) in enumerate(different):
+        prefix = min(prefix, shared)
+        after = different[k + 1][1] if k + 1 < len(different) else 0
+        if max(shared if k else 0, after) + len(left) >= size:
+            able.append((suffix, prefix, left, place))
+            prefix = size
+    if len(able) < 2:
+        return
     ends: dict[tuple, list[int]] = {}
-    for back in range(size - RUN + 1):
+    for back in range(size - max(d[1] for d in able[1:]), 1 + min(size - RUN, max(len(d[2]) for d in able))):
         first: dict[bytes, tuple] = {}
         waiting: list[tuple[bytes, tuple]] = []
-        for suffix, shared, (left, place) in [*rows, (b"", 0, (b"", ()))]:
-            if shared < size - back and waiting:
-                for key, own in waiting:
-                    if first[key] < own[1:]:
-                        ends.setdefault(own, [back, back])[1] = back
+        for suffix, prefix, left, place in [*different, (b"", 0, b"", ())]:
+            if prefix < size - back and waiting:
+                if len(waiting) > 1:
+                    for key, own in waiting:
+                        if first[key] < own[1:]:
+                            ends.setdefault(own, [back, back])[1] = back
                 first, waiting = {}, []
             if len(suffix) >= size - back and len(left) >= back:
                 key = left[len(left) - back:]
