@@ -29,7 +29,7 @@ WORD_START = "▁"
 #: Longer words are scored in runs of so many characters, which keeps products within a double's range.
 LONGEST = 32
 #: Words whose scores a Python worker remembers, and new words that are scored together.
-REMEMBERED, TOGETHER = 300_000, 20_000
+REMEMBERED, TOGETHER = 700_000, 20_000
 
 
 @dataclass(frozen=True)
@@ -50,26 +50,37 @@ class LanguageModel:
     pieces: np.ndarray
 
 
+class Pieces(dict):
+    """The number of each piece; ``starts`` has all their beginnings, so that a search can stop early."""
+
+    def __init__(self, pieces: list[str]):
+        super().__init__((piece, i) for i, piece in enumerate(pieces))
+        self.starts = {piece[:k] for piece in pieces for k in range(1, len(piece) + 1)}
+
+
 @lru_cache(maxsize=2)
-def vocabulary(model: bytes) -> dict[str, int]:
+def vocabulary(model: bytes) -> Pieces:
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=model)
     pieces = [processor.id_to_piece(i) for i in range(processor.get_piece_size())
               if not (processor.is_control(i) or processor.is_unknown(i) or processor.is_byte(i))]
-    return {piece: i for i, piece in enumerate(pieces)}
+    return Pieces(pieces)
 
 
 class Lattice:
     """All pieces in a list of words, grouped by end and length so that each group adds in one step."""
 
-    def __init__(self, words: list[str], pieces: dict[str, int]):
-        longest, unknown = min(LONGEST, max(map(len, pieces))), len(pieces)
+    def __init__(self, words: list[str], pieces: Pieces):
+        unknown, starts = len(pieces), pieces.starts
         groups = defaultdict(lambda: ([], []))
         for w, word in enumerate(words):
             for start in range(len(word)):
-                for end in range(start + 1, min(len(word), start + longest) + 1):
-                    piece = pieces.get(word[start:end], unknown if end == start + 1 else None)
+                for end in range(start + 1, len(word) + 1):
+                    part = word[start:end]
+                    piece = pieces.get(part, unknown if end == start + 1 else None)
+                    if piece is None and part not in starts:
+                        break
                     if piece is not None:
                         rows, ids = groups[end, start]
                         rows.append(w)
@@ -109,7 +120,7 @@ def runs(word: str) -> list[str]:
 class Scorer:
     """Log-probabilities of texts, remembering those of words."""
 
-    def __init__(self, model: LanguageModel, pieces: dict[str, int]):
+    def __init__(self, model: LanguageModel, pieces: Pieces):
         self.model, self.pieces = model, pieces
         self.forget()
 

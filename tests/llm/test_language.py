@@ -23,7 +23,7 @@ def segmentations(word):
 
 
 def test_sums_and_expected_counts():
-    pieces = {p: i for i, p in enumerate(["a", "b", "ab", "ba", "aba", "bab"])}
+    pieces = language.Pieces(["a", "b", "ab", "ba", "aba", "bab"])
     p = np.random.default_rng(1).dirichlet(np.ones(7), 2).T
     words = ["a", "abab", "bababa", "axb", "xx"]
     lattice = language.Lattice(words, pieces)
