@@ -50,12 +50,28 @@ class LanguageModel:
     pieces: np.ndarray
 
 
-class Pieces(dict):
-    """The number of each piece; ``starts`` has all their beginnings, so that a search can stop early."""
+class Pieces:
+    """A list of pieces as a tree of their beginnings, which many strings can walk down at once."""
 
     def __init__(self, pieces: list[str]):
-        super().__init__((piece, i) for i, piece in enumerate(pieces))
-        self.starts = {piece[:k] for piece in pieces for k in range(1, len(piece) + 1)}
+        number = {"": 0}
+        for piece in pieces:
+            for k in range(1, len(piece) + 1):
+                number.setdefault(piece[:k], len(number))
+        links = sorted((number[start[:-1]] << 21 | ord(start[-1]), node) for start, node in number.items() if start)
+        self.links, self.nodes = np.array(links, np.int64).reshape(-1, 2).T.copy()
+        self.size = len(pieces)
+        self.piece_at = np.full(len(number), -1)
+        self.piece_at[[number[piece] for piece in pieces]] = np.arange(len(pieces))
+
+    def __len__(self) -> int:
+        return self.size
+
+    def follow(self, nodes: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """The node that each character leads to, or -1 where no piece goes on like that."""
+        wanted = nodes << 21 | characters
+        found = np.minimum(np.searchsorted(self.links, wanted), len(self.links) - 1)
+        return np.where(self.links[found] == wanted, self.nodes[found], -1)
 
 
 @lru_cache(maxsize=2)
@@ -72,21 +88,29 @@ class Lattice:
     """All pieces in a list of words, grouped by end and length so that each group adds in one step."""
 
     def __init__(self, words: list[str], pieces: Pieces):
-        unknown, starts = len(pieces), pieces.starts
-        groups = defaultdict(lambda: ([], []))
-        for w, word in enumerate(words):
-            for start in range(len(word)):
-                for end in range(start + 1, len(word) + 1):
-                    part = word[start:end]
-                    piece = pieces.get(part, unknown if end == start + 1 else None)
-                    if piece is None and part not in starts:
-                        break
-                    if piece is not None:
-                        rows, ids = groups[end, start]
-                        rows.append(w)
-                        ids.append(piece)
-        self.steps = [(start, end, np.array(rows), np.array(ids)) for (end, start), (rows, ids) in sorted(groups.items())]
-        self.lengths = np.array([len(w) for w in words])
+        characters = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64)
+        self.lengths = np.array([len(w) for w in words], np.int64)
+        row = np.repeat(np.arange(len(words)), self.lengths)
+        start = np.arange(len(row)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        at, node, length, found = np.arange(len(row)), np.zeros(len(row), np.int64), 0, []
+        while len(at):
+            node = pieces.follow(node, characters[at + length])
+            length += 1
+            piece = np.where(node < 0, -1, pieces.piece_at[node])
+            if length == 1:
+                piece[piece < 0] = len(pieces)
+            some = piece >= 0
+            found.append((start[at[some]] + length, start[at[some]], row[at[some]], piece[some]))
+            onward = (node >= 0) & (start[at] + length < self.lengths[row[at]])
+            at, node = at[onward], node[onward]
+        self.steps = []
+        if found:
+            ends, starts, rows, ids = (np.concatenate(x) for x in zip(*found, strict=True))
+            step = (ends * (LONGEST + 1) + starts).astype(np.int16)
+            order = np.argsort(step, kind="stable")
+            edges = np.flatnonzero(np.diff(step[order], prepend=-1))
+            for own in np.split(order, edges[1:]):
+                self.steps.append((starts[own[0]], ends[own[0]], rows[own], ids[own]))
 
     def forward(self, p: np.ndarray) -> np.ndarray:
         """Summed probability of each word's first k characters, for each column of ``p``."""

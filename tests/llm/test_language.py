@@ -23,14 +23,15 @@ def segmentations(word):
 
 
 def test_sums_and_expected_counts():
-    pieces = language.Pieces(["a", "b", "ab", "ba", "aba", "bab"])
+    names = ["a", "b", "ab", "ba", "aba", "bab"]
+    number, pieces = dict(zip(names, range(6))), language.Pieces(names)
     p = np.random.default_rng(1).dirichlet(np.ones(7), 2).T
     words = ["a", "abab", "bababa", "axb", "xx"]
     lattice = language.Lattice(words, pieces)
     totals = lattice.totals(lattice.forward(p))
     found = np.zeros(7)
     for k, word in enumerate(words):
-        ids = [[pieces.get(s, 6 if len(s) == 1 else None) for s in cut] for cut in segmentations(word)]
+        ids = [[number.get(s, 6 if len(s) == 1 else None) for s in cut] for cut in segmentations(word)]
         ids = [i for i in ids if None not in i]
         chances = np.array([np.prod(p[i], axis=0) for i in ids])
         assert np.allclose(chances.sum(axis=0), totals[k])
