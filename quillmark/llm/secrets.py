@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.workspace import run_dir
+from ..sources.workspace import materialize, run_dir
 from .columns import without
 
 
@@ -122,8 +122,12 @@ def with_secrets(files: DataFrame, ledger_path: str, path: str = "doc_id", text:
     Every row is kept, repeated rows too. Null texts count as empty and have no secrets. A
     column already called ``out`` is replaced, other columns stay.
     """
+    spark = files.sparkSession
     entries = (update_ledger(files, ledger_path, path, text).filter(F.size("spans") > 0)
                .groupBy(F.col("content").alias("__content")).agg(F.first("spans").alias("__spans")))
+    # Written first, so that Spark knows the size: it sends few findings to every task, and
+    # joins many by shuffle, where it can split a content that has very many copies.
+    entries = materialize(spark, entries, run_dir(spark, "secret_findings"))
     kept = without(files, [out])
     return (kept.withColumn("__key", content_id(F.col(text)))
             .join(entries, F.col("__key") == F.col("__content"), "left")
