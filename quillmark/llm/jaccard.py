@@ -224,7 +224,11 @@ def with_component(docs: DataFrame, key: str = "doc_id", text: str = "text",
     it is null. Other columns are ignored.
     """
     found = link_components(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "text", spec)
+    # Both are written, so that the join can send few components to every task or split a large one.
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "jaccard_components")
+    found = materialize(spark, found, f"{folder}/rows")
     least = found.filter("component is not null").groupBy("component").agg(F.min("key").alias("least"))
+    least = materialize(spark, least, f"{folder}/least")
     return found.join(least, "component", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("least", "key").alias("component_id"))
 
