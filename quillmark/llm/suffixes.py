@@ -23,7 +23,8 @@ from .recurring import contains, deal_for, map_with_found, recurring_hashes, wit
 from .words import byte_windows
 
 RUN = 32
-SUFFIXES = "part int, shared binary, tail_sizes binary, tails binary, left_sizes binary, lefts binary, places binary"
+SUFFIXES = ("part int, shared binary, tail_sizes binary, tails binary, left_sizes binary, lefts binary, places binary, "
+            "known binary")
 
 
 def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
@@ -103,16 +104,26 @@ def merge_runs(runs: list[Iterator[tuple[bytes, int, object]]]) -> Iterator[tupl
 
 
 def pack_run(part: int, rows: list[tuple[bytes, bytes, tuple]]) -> tuple:
-    """One front-coded row of SUFFIXES from sorted (suffix, left context, place)."""
-    before, shared, tails = b"", [], []
-    for suffix, _, _ in rows:
+    """One front-coded row of SUFFIXES from sorted (suffix, left context, place) of one group of documents.
+
+    Of equal suffixes with equal left contexts only the earliest is sent. The others occur
+    earlier as a whole, so just their ends travel along: copies of one text stay small.
+    """
+    before, shared, tails, lefts, places, known = b"", [], [], [], [], []
+    left_before = None
+    for suffix, left, place in rows:
+        if suffix == before and left == left_before:
+            if place != places[-1]:
+                known.append((place[2], place[3] - len(left), place[3] + len(suffix)))
+            continue
         shared.append(common_prefix(before, suffix))
         tails.append(suffix[shared[-1]:])
-        before = suffix
-    lefts = [left for _, left, _ in rows]
+        lefts.append(left)
+        places.append(place)
+        before, left_before = suffix, left
     return (part, np.array(shared, np.uint16).tobytes(), np.array([len(t) for t in tails], np.uint16).tobytes(),
             b"".join(tails), np.array([len(x) for x in lefts], np.uint16).tobytes(), b"".join(lefts),
-            np.array([place for _, _, place in rows], np.int64).tobytes())
+            np.array(places, np.int64).tobytes(), np.array(known, np.int64).tobytes())
 
 
 def unpack_run(row: dict) -> Iterator[tuple[bytes, int, tuple]]:
@@ -121,86 +132,62 @@ def unpack_run(row: dict) -> Iterator[tuple[bytes, int, tuple]]:
     places = np.frombuffer(row["places"], np.int64).reshape(-1, 4).tolist()
     for prefix, n, m, place in zip(shared, tails, lefts, places, strict=True):
         before = before[:prefix] + row["tails"][tail:tail + n]
-        yield before, prefix, (row["lefts"][left:left + m], tuple(place))
+        yield before, prefix, (row["lefts"][left:left + m], place)
         tail, left = tail + n, left + m
 
 
-def earlier_strings(rows: list[tuple[bytes, int, tuple]], size: int) -> Iterator[tuple[tuple, int, int]]:
-    """place, first and end (around the anchor) of what occurs earlier, for sorted suffixes with one anchor run.
+def earlier_strings(rows: list[tuple[bytes, int, tuple]], size: int) -> np.ndarray:
+    """group, row, start and end of what occurs earlier, for sorted (suffix, shared prefix, (left context, place)).
 
-    A string that starts ``back`` bytes before its anchor is equal to another if the
-    suffixes share the rest and the left contexts end in the same ``back`` bytes.
+    A string of ``size`` bytes that starts ``back`` bytes before its anchor is equal to another
+    if the suffixes share the rest and the left contexts end in the same ``back`` bytes. For
+    each ``back`` the suffixes fall into classes of equal strings; all but the earliest of a
+    class are found. One suffix's strings all hold its anchor, so they are one span.
     """
-    if len(rows) == 2:
-        (a, _, (left_a, place_a)), (b, shared, (left_b, place_b)) = rows
-        back = common_prefix(left_a[::-1], left_b[::-1])
-        if back + shared >= size and place_a[1:] != place_b[1:]:
-            yield max(place_a, place_b, key=lambda place: place[1:]), -back, shared
-        return
-    # Of equal contexts all but the earliest occur earlier as a whole; only different ones are compared.
-    first_of: dict[tuple[bytes, bytes], tuple] = {}
-    for suffix, _, (left, place) in rows:
-        before = first_of.setdefault((suffix, left), place)
-        if place[1:] < before[1:]:
-            first_of[suffix, left] = place
-    different, shared = [], size
-    whole = {}
-    for suffix, prefix, (left, place) in rows:
-        shared = min(shared, prefix)
-        earliest = first_of[suffix, left]
-        if place == earliest and (suffix, left) not in whole:
-            whole[suffix, left] = True
-            different.append((suffix, shared, left, place))
-            shared = size
-        elif place[1:] != earliest[1:] and len(suffix) + len(left) >= size:
-            yield place, -len(left), len(suffix)
-    # A suffix shares most with a neighbour; where that and the left context are too short together, it has no equal.
-    able, prefix = [], size
-    for k, (suffix, shared, left, place) in enumerate(different):
-        prefix = min(prefix, shared)
-        after = different[k + 1][1] if k + 1 < len(different) else 0
-        if max(shared if k else 0, after) + len(left) >= size:
-            able.append((suffix, prefix, left, place))
-            prefix = size
-    if len(able) < 2:
-        return
-    ends: dict[tuple, list[int]] = {}
-    for back in range(size - max(d[1] for d in able[1:]), 1 + min(size - RUN, max(len(d[2]) for d in able))):
-        first: dict[bytes, tuple] = {}
-        waiting: list[tuple[bytes, tuple]] = []
-        for suffix, prefix, left, place in [*different, (b"", 0, b"", ())]:
-            if prefix < size - back and waiting:
-                if len(waiting) > 1:
-                    for key, own in waiting:
-                        if first[key] < own[1:]:
-                            ends.setdefault(own, [back, back])[1] = back
-                first, waiting = {}, []
-            if len(suffix) >= size - back and len(left) >= back:
-                key = left[len(left) - back:]
-                first[key] = min(first.get(key, place[1:]), place[1:])
-                waiting.append((key, place))
-    for place, (least, most) in ends.items():
-        yield place, -most, size - least
+    places = np.array([place for _, _, (_, place) in rows], np.int64).reshape(-1, 4)
+    if len(rows) < 2:
+        return places[:0]
+    prefix, length = (np.array([r[1] if k else len(r[0]) for r in rows]) for k in (1, 0))
+    by_age = np.lexsort(places[:, :0:-1].T)
+    age = np.zeros(len(rows), np.int64)
+    age[by_age[1:]] = np.cumsum((np.diff(places[by_age, 1:], axis=0) != 0).any(axis=1))
+
+    width = size - RUN
+    lefts = [left[::-1] for _, _, (left, _) in rows]
+    left_length = np.array([len(x) for x in lefts])
+    by_left = np.array(sorted(range(len(rows)), key=lefts.__getitem__))
+    padded = np.frombuffer(b"".join(lefts[k].ljust(width + 1, b"\0") for k in by_left), np.uint8).reshape(-1, width + 1)
+    differ = padded[1:] != padded[:-1]
+    differ[:, width] = True
+    left_prefix = np.concatenate([[0], differ.argmax(axis=1)])
+
+    least, most = np.full(len(rows), size), np.full(len(rows), -1)
+    left_class = np.zeros(len(rows), np.int64)
+    for back in range(width + 1):
+        able = by_age[((length >= size - back) & (left_length >= back))[by_age]]
+        left_class[by_left] = np.cumsum(left_prefix < back)
+        same = (np.cumsum(prefix < size - back) * (len(rows) + 1) + left_class)[able]
+        order = np.argsort(same, kind="stable")
+        able, same = able[order], same[order]
+        first = np.flatnonzero(np.diff(same, prepend=-1))
+        oldest = np.repeat(age[able[first]], np.diff(first, append=len(able)))
+        again = able[age[able] > oldest]
+        least[again] = np.minimum(least[again], back)
+        most[again] = back
+    found = np.flatnonzero(most >= 0)
+    group, _, row, at = places[found].T
+    return np.column_stack([group, row, at - most[found], at + size - least[found]])
 
 
 def merge_part(rows: pa.Table, size: int) -> pa.Table:
     """grp and found (packed row, start and end) of the strings that occur earlier, from runs of one part."""
-    found: dict[int, list[tuple[int, int, int]]] = {}
-    same: list[tuple[bytes, int, tuple]] = []
-
-    def finish() -> None:
-        if len(same) > 1:
-            for (group, _, row, at), start, end in earlier_strings(same, size):
-                found.setdefault(group, []).append((row, at + start, at + end))
-
-    for item in merge_runs([unpack_run(r) for r in rows.to_pylist()]):
-        if item[1] < RUN:
-            finish()
-            same = []
-        same.append(item)
-    finish()
-    return pa.table({"grp": pa.array(list(found), pa.int32()),
-                     "found": pa.array([np.array(x, np.int64).tobytes() for x in found.values()], pa.binary())})
+    runs = rows.to_pylist()
+    spans = earlier_strings(list(merge_runs([unpack_run(r) for r in runs])), size)
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    groups, starts = np.unique(spans[:, 0], return_index=True)
+    found = [(g, x[:, 1:].tobytes()) for g, x in zip(groups.tolist(), np.split(spans, starts[1:]))]
+    found += [(np.frombuffer(r["places"], np.int64, 1)[0], r["known"]) for r in runs if r["known"]]
+    return pa.table({"grp": pa.array([g for g, _ in found], pa.int32()), "found": pa.array([x for _, x in found], pa.binary())})
 
 
 def without_repeats(docs: DataFrame, size: int = 100, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -230,7 +217,7 @@ def without_repeats(docs: DataFrame, size: int = 100, key: str = "doc_id", text:
                     (value[a:a + size], value[max(0, a - size + RUN):a], (group, -2**63 if own is None else own, row, a)))
         runs = [pack_run(part, sorted(rows)) for part, rows in by_part.items()]
         return pa.RecordBatch.from_arrays(
-            [pa.array([r[k] for r in runs], pa.int32() if not k else pa.binary()) for k in range(7)],
+            [pa.array([r[k] for r in runs], pa.int32() if not k else pa.binary()) for k in range(8)],
             names=[c.split()[0] for c in SUFFIXES.split(", ")])
 
     suffixes = map_with_found(docs, repeated, sort, SUFFIXES)

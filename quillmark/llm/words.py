@@ -46,10 +46,20 @@ def run_hashes(elements: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return mix((total[ends] - total[starts]) * down[starts])
 
 
+def windows(elements: np.ndarray, size: int) -> np.ndarray:
+    """The hash of each run of ``size`` elements, as ``run_hashes`` gives it."""
+    n = len(elements) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = powers(len(elements))
+    total = np.zeros(len(elements) + 1, np.uint64)
+    np.cumsum(elements * up, out=total[1:])
+    return mix((total[size:] - total[:n]) * down[:n])
+
+
 def byte_windows(data: np.ndarray, size: int) -> np.ndarray:
     """The hash of each run of ``size`` bytes."""
-    starts = np.arange(max(0, len(data) - size + 1))
-    return run_hashes(_BYTES[data], starts, starts + size)
+    return windows(_BYTES[data], size)
 
 
 def words(text: bytes | None, lower: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,8 +74,7 @@ def words(text: bytes | None, lower: bool = False) -> tuple[np.ndarray, np.ndarr
 
 def word_windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of each run of ``size`` words."""
-    starts = np.arange(max(0, len(hashes) - size + 1))
-    return run_hashes(hashes, starts, starts + size)
+    return windows(hashes, size)
 
 
 def shingles(text: bytes | None, size: int) -> np.ndarray:
