@@ -19,11 +19,20 @@ from ..operators import prep
 from ..operators import thresholds as TH
 from ..operators.ensemble import bootstrap_macro_f1, member_average, simplex_blend
 from ..operators.significance import mcnemar_from_counts
+from ..sources import workspace
 from ..sources.tables import Tables
 
 RUN = ["run_id", "member"]
 
 
+def _submitted(spark: SparkSession, job: str, labels: DataFrame, by: list[str], out_dir: str | None) -> DataFrame:
+    """Save ``labels`` and a headed essay_id,label file folder per value of ``by``; returns a scan of the saved rows."""
+    run = workspace.run_dir(spark, job, out_dir)
+    saved = workspace.materialize(spark, labels, f"{run}/predictions")
+    workspace.write_submission(saved, f"{run}/submission", by)
+    return saved
+
+
 def _oof(spark: SparkSession, root: str, kind: str | None = None) -> DataFrame:
     t = Tables(spark, root)
     return prep.oof_scores(t.model_scores, t.essay_labels, kind)
@@ -170,13 +179,17 @@ def prior_threshold(spark: SparkSession, root: str, target_prior: float = 0.54)
             .select(*RUN, "train_prior", "target_prior", "threshold", "moved_threshold", "test_rate"))
 
 
-def rate_threshold(spark: SparkSession, root: str, share: float = 0.54) -> DataFrame:
-    """Cut-off making ``share`` of each run member's test essays positive, with the labels."""
+def rate_threshold(spark: SparkSession, root: str, share: float = 0.54, out_dir: str | None = None) -> DataFrame:
+    """Cut-off making ``share`` of each run member's test essays positive, with the labels.
+
+    Writes one submission per run and member.
+    """
     rows = prep.test_scores(Tables(spark, root).model_scores)
     cut = TH.rate_cutoff(rows, RUN, share)
-    return (rows.join(F.broadcast(cut), RUN)
-            .select(*RUN, "essay_id", "threshold",
-                    (F.col("score") >= F.col("threshold")).cast("int").alias("label")))
+    labels = (rows.join(F.broadcast(cut), RUN)
+              .select(*RUN, "essay_id", "threshold",
+                      (F.col("score") >= F.col("threshold")).cast("int").alias("label")))
+    return _submitted(spark, "rate_threshold", labels, RUN, out_dir)
 
 
 def approx_rate_threshold(spark: SparkSession, root: str, share: float = 0.54) -> DataFrame:
@@ -208,10 +221,13 @@ def adjusted_count_prior(spark: SparkSession, root: str, target_prior: float = 0
                       ((rate - pi * tpr) / (1 - pi)).alias("implied_fpr"))
 
 
-def ensemble_average(spark: SparkSession, root: str) -> DataFrame:
-    """Per run and test essay: member mean, spread, label at 0.5 and agreement with member 0."""
+def ensemble_average(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Per run and test essay: member mean, spread, label at 0.5 and agreement with member 0.
+
+    Writes one submission of the averaged labels per run.
+    """
     rows = prep.test_scores(Tables(spark, root).model_scores, "probability")
-    return member_average(rows)
+    return _submitted(spark, "ensemble_average", member_average(rows), ["run_id"], out_dir)
 
 
 def weighted_blend(spark: SparkSession, root: str,
@@ -306,12 +322,25 @@ def model_comparison(spark: SparkSession, root: str, member: int = 0) -> DataFra
 
 
 def pseudo_label_round(spark: SparkSession, root: str, hi: float = 0.92, lo: float = 0.08,
-                       pseudo_weight: float = 0.5, model: str = "gbdt", member: int = 0) -> DataFrame:
-    """Labelled essays plus confidently scored test essays of each run as half-weight pseudo-labels."""
+                       pseudo_weight: float = 0.5, model: str = "gbdt", member: int = 0,
+                       out_dir: str | None = None) -> DataFrame:
+    """Labelled essays plus confidently scored test essays of each run as half-weight pseudo-labels.
+
+    Writes this training set and a report of the rows added per run; a run none of whose
+    essays was scored confidently enough is reported with zero counts.
+    """
     from ..operators.ensemble import add_pseudo_labels
     t = Tables(spark, root)
     labelled = prep.labelled_essays(t.essays, t.essay_labels)
     test = (prep.test_scores(t.model_scores)
             .filter((F.col("model") == model) & (F.col("member") == member))
             .select("run_id", "essay_id", "score"))
-    return add_pseudo_labels(labelled, test, hi=hi, lo=lo, weight=pseudo_weight)
+    run = workspace.run_dir(spark, "pseudo_label_round", out_dir)
+    saved = workspace.materialize(
+        spark, add_pseudo_labels(labelled, test, hi=hi, lo=lo, weight=pseudo_weight), f"{run}/training_set")
+    pseudo = F.col("source") == "pseudo"
+    workspace.write_parquet(saved.groupBy("run_id").agg(
+        F.count_if(~pseudo).alias("n_labelled"),
+        F.count_if(pseudo & (F.col("label") == 1)).alias("n_pseudo_positive"),
+        F.count_if(pseudo & (F.col("label") == 0)).alias("n_pseudo_negative")), f"{run}/report")
+    return saved

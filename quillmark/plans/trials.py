@@ -34,18 +34,27 @@ def merge_trial_logs(*logs: DataFrame) -> DataFrame:
     return merged.select("trial_id", *rest, "n_copies")
 
 
-def trial_log_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the appended trial log into one clean table and write it."""
-    merged = merge_trial_logs(Tables(spark, root).tuning_trials)
-    run = workspace.run_dir(spark, "trial_log_merge", out_dir)
-    return workspace.materialize(spark, merged, f"{run}/trials")
-
-
-def append_trials(spark: SparkSession, log_path: str, new_trials: DataFrame, out_path: str) -> DataFrame:
-    """Add new trial rows to an existing merged log, idempotently (a re-sent trial is not added twice)."""
-    old = spark.read.parquet(log_path).drop("n_copies")
-    merged = merge_trial_logs(old, new_trials.drop("n_copies") if "n_copies" in new_trials.columns else new_trials)
-    return workspace.materialize(spark, merged, out_path)
+def trial_log_merge(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
+    """Merge the delivered trial rows into the clean log at ``log_path`` (a new log when None) and return the log."""
+    log_path = log_path or f"{workspace.run_dir(spark, 'trial_log_merge')}/trials"
+    return append_trials(spark, log_path, Tables(spark, root).tuning_trials)
+
+
+def append_trials(spark: SparkSession, log_path: str, *new_trials: DataFrame) -> DataFrame:
+    """Add the trials that the log at ``log_path`` lacks, creating it if absent, and return the log.
+
+    Trials already logged stay as they are, so rows sent again, or sent again in full after
+    a stop half way, change nothing.
+    """
+    if workspace.path_exists(spark, log_path):
+        logged = spark.read.parquet(log_path)
+        # the empty log gives its column types to writers that lack a column
+        merged = merge_trial_logs(logged.drop("n_copies").limit(0), *new_trials)
+        merged = merged.join(logged.select("trial_id"), "trial_id", "left_anti")
+    else:
+        merged = merge_trial_logs(*new_trials)
+    merged.write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path)
 
 
 def _ok_trials(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.workspace import path_exists
+
 BUCKETS = 64
 
 
@@ -30,15 +32,9 @@ def with_bucket(schema: T.StructType) -> T.StructType:
     return T.StructType(fields + [T.StructField("bucket", T.IntegerType())])
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def stored(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored table, or an empty one of ``schema`` before the first write."""
-    if table_exists(spark, path):
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
@@ -50,20 +46,31 @@ def upsert_buckets(batch: DataFrame, path: str, staging: str, key: str,
 
     ``merge(stored_rows, new_rows)`` returns the merged rows of the touched
     buckets, with ``schema``'s columns (``bucket`` excluded). ``staging`` must be
-    unique to the micro-batch.
+    unique to the micro-batch. If it is complete, the batch was stopped while its buckets
+    were being replaced: the table may lack some then, so they are taken from there as they
+    are and not merged again.
     """
     spark = batch.sparkSession
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        if not stage_buckets(batch, path, staging, key, merge, schema, buckets):
+            return
+    (spark.read.schema(with_bucket(schema)).parquet(staging)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+
+
+def stage_buckets(batch: DataFrame, path: str, staging: str, key: str,
+                  merge: Callable[[DataFrame, DataFrame], DataFrame], schema, buckets: int) -> bool:
+    """Write the merged rows of the buckets that ``batch`` touches to ``staging``; false if it touches none."""
+    spark = batch.sparkSession
     new = batch.withColumn("bucket", bucket_of(key, buckets))
     touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]
     if not touched:
-        return
+        return False
     old = stored(spark, path, with_bucket(schema))
     old = old.filter(F.col("bucket").isin(touched))
     merged = merge(old.drop("bucket"), new.drop("bucket")).withColumn("bucket", bucket_of(key, buckets))
     merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+    return True
 
 
 def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
