@@ -106,17 +106,25 @@ def roc_auc(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Rows are first collapsed to class counts per distinct score (partial
     aggregation), then a running count of negatives below each score gives the
-    pair count without forming pairs.
+    pair count without forming pairs. Scores are counted within narrow buckets
+    first and the few buckets of a group afterwards, so no task holds a whole group.
     """
     per_score = rows.groupBy(*by, "score").agg(
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("pos"),
         F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).alias("neg"))
-    w = (Window.partitionBy(*by).orderBy("score")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    out = ranked.groupBy(*by).agg(
+    # atan keeps the order of scores and bounds them, so there are at most about 3,000 buckets
+    per_score = per_score.withColumn("bucket", F.floor(F.atan("score") * 1000))
+
+    def neg_below(order: str, *group: str):
+        w = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("neg").over(w), F.lit(0))
+
+    per_bucket = (per_score.withColumn("below", neg_below("score", *by, "bucket")).groupBy(*by, "bucket")
+                  .agg(F.sum(F.col("pos") * (F.col("below") + F.col("neg") * 0.5)).alias("good"),
+                       F.sum("pos").alias("pos"), F.sum("neg").alias("neg")))
+    out = per_bucket.withColumn("below", neg_below("bucket", *by)).groupBy(*by).agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5)).alias("good"))
+        F.sum(F.col("good") + F.col("pos") * F.col("below")).alias("good"))
     return out.select(
         *by, F.col("n_pos").cast("bigint").alias("n_pos"),
         F.col("n_neg").cast("bigint").alias("n_neg"),

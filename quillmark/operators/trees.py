@@ -171,12 +171,12 @@ def patience_stop(losses: Sequence[float], patience: int) -> int:
 
 def fit_boosted(train: DataFrame, spec: BoostSpec, seed: int = 0, weight: str | None = None,
                 validation: str | None = None):
-    """GBTClassifier with row weights; with a ``validation`` flag column, early stopping with patience.
+    """A GBTClassifier model with row weights, and how many of its trees to keep.
 
-    Flagged rows are held out of the fit. All ``max_iter`` rounds are fitted, the
-    validation loss of every prefix is read from the model, and when patience
-    stops earlier the model is refitted with that many rounds (the same seed and
-    rows give the same first rounds).
+    Rows flagged in column ``validation`` are held out of the fit. All ``max_iter``
+    rounds are fitted once, the weighted validation loss of every prefix is read from
+    the model, and patience decides how many trees ``boosted_scores`` should use.
+    Without such rows all trees are kept.
     """
     params = dict(labelCol="label", featuresCol="features", maxIter=spec.max_iter,
                   stepSize=spec.step_size, maxDepth=spec.max_depth, maxBins=spec.max_bins,
@@ -185,17 +185,22 @@ def fit_boosted(train: DataFrame, spec: BoostSpec, seed: int = 0, weight: str |
     if weight:
         params["weightCol"] = weight
     if not validation:
-        return GBTClassifier(**params).fit(train)
-    fit_rows = train.filter(~F.col(validation))
-    model = GBTClassifier(**params).fit(fit_rows)
+        model = GBTClassifier(**params).fit(train)
+        return model, model.getNumTrees
+    model = GBTClassifier(**params).fit(train.filter(~F.col(validation)))
     val_rows = train.filter(F.col(validation))
     if val_rows.limit(1).count() == 0:
-        return model
-    keep = patience_stop(model.evaluateEachIteration(val_rows), spec.patience)
-    if keep < spec.max_iter:
-        params["maxIter"] = keep
-        model = GBTClassifier(**params).fit(fit_rows)
-    return model
+        return model, model.getNumTrees
+    return model, patience_stop(model.evaluateEachIteration(val_rows), spec.patience)
+
+
+def boosted_scores(model, n_trees: int, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` and score: the class-1 probability given by the first ``n_trees`` trees of a boosted model."""
+    margin = F.lit(0.0)
+    for k, (tree, weight) in enumerate(zip(model.trees[:n_trees], model.treeWeights)):
+        rows = tree.transform(rows, {tree.predictionCol: f"tree_{k}"})
+        margin += F.col(f"tree_{k}") * weight
+    return rows.select(*keep, (1 / (1 + F.exp(-2 * margin))).alias("score"))
 
 
 _CACHED: list[DataFrame] = []
