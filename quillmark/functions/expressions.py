@@ -96,18 +96,3 @@ def vector_problem(term_ids: str = "term_ids", weights: str = "weights",
                             & (x < F.lit(float("inf"))) & (x > F.lit(float("-inf")))),
                   F.lit("weight_not_finite"))
             .when(~F.forall(w, lambda x: x >= 0), F.lit("weight_negative")))
-
-
-def sparse_dot(weight_array: list[float], term_ids: str = "term_ids",
-               weights: str = "weights", bias: float = 0.0) -> Column:
-    """x . w + bias for a sparse row against a small dense weight list.
-
-    ``weight_array[j - 1]`` is the weight of term j. The list is a literal in the
-    plan: it is model-sized (bounded by the vocabulary), so every task gets it
-    without a join or a shuffle.
-    """
-    arr = F.lit(list(map(float, weight_array))) if weight_array else F.array().cast("array<double>")
-    return F.aggregate(
-        F.zip_with(F.col(term_ids), F.col(weights),
-                   lambda t, v: v.cast("double") * F.element_at(arr, t)),
-        F.lit(float(bias)), lambda acc, x: acc + x)
