@@ -1,8 +1,9 @@
 """Finding benchmark questions in documents, also with other numbers, names or units.
 
 Each word of a text becomes itself in lower case, or a typed placeholder: ``#`` for
-numbers, ``@`` for names and ``~`` for units. Windows of consecutive template words are
-hashed and joined between documents and benchmark items. Where a matching window has
+numbers, ``@`` for names and ``~`` for units. Windows of consecutive template words, and of
+plain words in lower case, are hashed and joined between documents and benchmark items: the
+plain ones find copies in another letter case, where capitals do not mark names. Where a matching window has
 placeholders, the words behind them must map one to one: a question asked again with
 Anna for Ben must say Anna wherever the benchmark says Ben. Everything runs as built-in
 SQL functions.
@@ -43,6 +44,16 @@ def raw_words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[^\p{L}\p{N}]+"), "")
 
 
+def plain_words(text: Column) -> Column:
+    """``raw_words`` in lower case."""
+    return raw_words(lower(text))
+
+
+def lower(text: Column) -> Column:
+    """Lower case with as many words: the dot of a capital dotted I would become a character that splits them."""
+    return F.lower(F.translate(text, "\u0130", "i"))
+
+
 def template_words(text: Column) -> Column:
     """The template, one element for each of ``raw_words``."""
     plain = F.coalesce(text, F.lit(""))
@@ -52,7 +63,7 @@ def template_words(text: Column) -> Column:
     known = F.when(plain.rlike(rf"[\p{{N}}{PLACEHOLDERS}]"), numbers).otherwise(plain)
     # A capital letter inside a sentence starts a name; one that follows a full stop does not.
     names = F.regexp_replace(known, r"\p{Lu}(?<=[\p{L}#,;]\s\p{Lu})\p{L}*", "@")
-    return F.array_remove(F.split(names, rf"[^\p{{L}}{PLACEHOLDERS}]+"), "")
+    return F.array_remove(F.split(lower(names), rf"[^\p{{L}}{PLACEHOLDERS}]+"), "")
 
 
 def is_slot(word: Column) -> Column:
@@ -66,23 +77,32 @@ def windows(words: Column, size: int, stride: int = 1) -> Column:
 
 
 def benchmark_windows(benchmark: DataFrame, spec: TemplateSpec, item: str, text: str) -> DataFrame:
-    """item, item_at, item_windows, slots and hash for each window of each benchmark item."""
-    templates = benchmark.select(F.col(item).alias("item"), template_words(F.col(text)).alias("words"))
-    hashed = templates.select("item", "words", windows(F.col("words"), spec.window).alias("hashes"))
-    return hashed.select("item", "words", F.size("hashes").alias("item_windows"),
-                         F.posexplode("hashes").alias("item_at", "hash")).select(
-        "item", "item_at", "item_windows",
-        F.exists(F.slice("words", F.col("item_at") + 1, spec.window), is_slot).alias("slots"),
-        "hash")
+    """item, item_at, item_windows, slots and hash for each window of each benchmark item.
+
+    A window with placeholders has a second row for its plain words, where ``slots`` is false.
+    """
+    texts = benchmark.select(F.col(item).alias("item"), template_words(F.col(text)).alias("words"),
+                             plain_words(F.col(text)).alias("plain"))
+    hashed = texts.select("item", "words", windows(F.col("words"), spec.window).alias("hashes"),
+                          windows(F.col("plain"), spec.window).alias("plain"))
+    rows = hashed.select("item", "words", F.size("hashes").alias("item_windows"),
+                         F.posexplode(F.arrays_zip("hashes", "plain")).alias("item_at", "both")).select(
+        "item", "item_at", "item_windows", "both",
+        F.exists(F.slice("words", F.col("item_at") + 1, spec.window), is_slot).alias("slots"))
+    template = F.struct("slots", F.col("both.hashes").alias("hash"))
+    verbatim = F.struct(F.lit(False).alias("slots"), F.col("both.plain").alias("hash"))
+    kinds = F.when(F.col("slots"), F.array(template, verbatim)).otherwise(F.array(template))
+    return rows.select("item", "item_at", "item_windows", F.inline(kinds))
 
 
 def template_matches(docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec, key: str, item: str,
                      text: str) -> DataFrame:
-    """doc, at, item, item_at, item_windows, slots for each equal pair of template windows."""
+    """doc, at, item, item_at, item_windows, slots for each equal pair of windows."""
     known = benchmark_windows(benchmark, spec, item, text)
     if known.count() <= spec.broadcast_rows:
         known = F.broadcast(known)
-    own = docs.select(F.col(key).alias("doc"), template_words(F.col(text)).alias("words"))
+    own = docs.select(F.col(key).alias("doc"), F.explode(F.array(
+        template_words(F.col(text)), plain_words(F.col(text)))).alias("words"))
     own = own.select("doc", F.posexplode(windows(F.col("words"), spec.window, spec.stride)).alias("step", "hash"))
     return own.join(known, "hash").select("doc", (F.col("step") * spec.stride).alias("at"), "item", "item_at", "item_windows", "slots")
 

@@ -25,12 +25,20 @@ def test_other_values_are_found_when_they_are_consistent(spark):
     assert found(spark, texts) == [(0, 0), (1, 0), (2, 0)]
 
 
+def test_letter_case_does_not_matter(spark):
+    padding = "The rest of this page is about something else entirely and goes on for a while. "
+    texts = [ASKED.upper(), padding + ASKED.upper(), padding + ASKED.lower(), padding.upper() * 20]
+    assert found(spark, texts) == [(0, 0), (1, 0), (2, 0)]
+    assert found(spark, [padding + ASKED], [ASKED.upper()]) == [(0, 0)]
+
+
 def test_words_and_templates_align(spark):
-    texts = [ASKED, "O'Neil's 3.14 m², 12km #@~ x#1 -- «Über» 5 kg", "", "...", "a\n\nB 7 kg. C", "日本 ３ kg"]
+    texts = [ASKED, "O'Neil's 3.14 m², 12km #@~ x#1 -- «Über» 5 kg", "", "...", "a\n\nB 7 kg. C", "日本 ３ kg", "in İzmir, İKİ 2 KG"]
     from pyspark.sql import functions as F
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
-        d.raw_words(F.col("t")).alias("raw"), d.template_words(F.col("t")).alias("template")).collect()
-    assert all(len(r.raw) == len(r.template) for r in rows), rows
+        d.raw_words(F.col("t")).alias("raw"), d.plain_words(F.col("t")).alias("plain"),
+        d.template_words(F.col("t")).alias("template")).collect()
+    assert all(len(r.raw) == len(r.plain) == len(r.template) for r in rows), rows
 
 
 def test_short_items_null_keys_and_repeats(spark):
@@ -49,5 +57,5 @@ def test_shuffled_join_gives_the_same(spark):
     assert rows == {(r.doc_id, r.item_id)
                     for r in d.contaminated(docs, items, d.TemplateSpec(broadcast_rows=0)).collect()}
     verbatim = duckdb.sql(f"""select doc_id, item_id from '{folder}/documents.parquet' d
-                              join '{folder}/benchmark.parquet' b on contains(d.text, b.text)""").fetchall()
+                              join '{folder}/benchmark.parquet' b on contains(lower(d.text), lower(b.text))""").fetchall()
     assert rows == set(verbatim)
