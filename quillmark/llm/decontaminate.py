@@ -80,6 +80,7 @@ def benchmark_windows(benchmark: DataFrame, spec: TemplateSpec, item: str, text:
     """item, item_at, item_windows, slots and hash for each window of each benchmark item.
 
     A window with placeholders has a second row for its plain words, where ``slots`` is false.
+    If most of its words are placeholders, its template says too little and only that row stays.
     """
     texts = benchmark.select(F.col(item).alias("item"), template_words(F.col(text)).alias("words"),
                              plain_words(F.col(text)).alias("plain"))
@@ -88,10 +89,11 @@ def benchmark_windows(benchmark: DataFrame, spec: TemplateSpec, item: str, text:
     rows = hashed.select("item", "words", F.size("hashes").alias("item_windows"),
                          F.posexplode(F.arrays_zip("hashes", "plain")).alias("item_at", "both")).select(
         "item", "item_at", "item_windows", "both",
-        F.exists(F.slice("words", F.col("item_at") + 1, spec.window), is_slot).alias("slots"))
-    template = F.struct("slots", F.col("both.hashes").alias("hash"))
+        F.size(F.filter(F.slice("words", F.col("item_at") + 1, spec.window), is_slot)).alias("n_slots"))
+    template = F.struct((F.col("n_slots") > 0).alias("slots"), F.col("both.hashes").alias("hash"))
     verbatim = F.struct(F.lit(False).alias("slots"), F.col("both.plain").alias("hash"))
-    kinds = F.when(F.col("slots"), F.array(template, verbatim)).otherwise(F.array(template))
+    kinds = (F.when(F.col("n_slots") == 0, F.array(template))
+             .when(F.col("n_slots") * 2 > spec.window, F.array(verbatim)).otherwise(F.array(template, verbatim)))
     return rows.select("item", "item_at", "item_windows", F.inline(kinds))
 
 
@@ -109,11 +111,7 @@ def template_matches(docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec,
 
 def slot_conflicts(matches: DataFrame, docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec, key: str,
                    item: str, text: str) -> DataFrame:
-    """doc, item and shift of alignments whose slots do not fit.
-
-    One benchmark value stands for two values there, or the reverse; or values differ in a
-    window that is mostly placeholders and so says too little.
-    """
+    """doc, item and shift of alignments where one benchmark value stands for two values, or the reverse."""
     places = (matches.filter("slots").groupBy("doc", "item")
               .agg(F.collect_set(F.struct("at", "item_at")).alias("places")))
     questions = benchmark.select(F.col(item).alias("item"), raw_words(F.col(text)).alias("asked"),
@@ -127,18 +125,16 @@ def slot_conflicts(matches: DataFrame, docs: DataFrame, benchmark: DataFrame, sp
     def values(place: Column) -> Column:
         steps = F.sequence(F.lit(1), F.least(F.lit(spec.window), F.size("template") - place["item_at"]))
         slots = F.filter(steps, lambda k: is_slot(F.element_at("template", place["item_at"] + k)))
-        mostly = F.size(slots) * 2 > spec.window
         return F.transform(slots, lambda k: F.struct(
-            (place["at"] - place["item_at"]).alias("shift"), mostly.alias("mostly"),
+            (place["at"] - place["item_at"]).alias("shift"),
             F.lower(F.element_at("asked", place["item_at"] + k)).alias("was"),
             F.lower(F.element_at("said", place["at"] + k)).alias("now")))
 
     pairs = rows.select("doc", "item", F.explode(F.array_distinct(F.flatten(F.transform("places", values)))).alias("v"))
     counts = pairs.groupBy("doc", "item", "v.shift").agg(
         F.countDistinct("v.was", "v.now").alias("n"), F.countDistinct("v.was").alias("n_was"),
-        F.countDistinct("v.now").alias("n_now"),
-        F.max(F.col("v.mostly") & (F.col("v.was") != F.col("v.now"))).alias("vague"))
-    return (counts.filter((F.col("n") > F.col("n_was")) | (F.col("n") > F.col("n_now")) | F.col("vague"))
+        F.countDistinct("v.now").alias("n_now"))
+    return (counts.filter((F.col("n") > F.col("n_was")) | (F.col("n") > F.col("n_now")))
             .select("doc", "item", "shift"))
 
 

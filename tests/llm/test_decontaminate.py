@@ -32,6 +32,14 @@ def test_letter_case_does_not_matter(spark):
     assert found(spark, [padding + ASKED], [ASKED.upper()]) == [(0, 0)]
 
 
+def test_lists_of_values_may_change(spark):
+    asked = ("Find the mean of 12, 15, 18, 21 and 30 and say which of these numbers lies closest to the mean "
+             "that you have found")
+    again = asked.replace("12, 15, 18, 21 and 30", "7, 9, 14, 22 and 43")
+    texts = ["so " * n + again for n in range(4)] + ["1, 2, 3, 4, 5, 6, 7, 8 and 9 " * 9]
+    assert found(spark, texts, [asked, "11, 12, 13, 14, 15, 16, 17, 18 and 19"]) == [(n, 0) for n in range(4)]
+
+
 def test_words_and_templates_align(spark):
     texts = [ASKED, "O'Neil's 3.14 m², 12km #@~ x#1 -- «Über» 5 kg", "", "...", "a\n\nB 7 kg. C", "日本 ３ kg", "in İzmir, İKİ 2 KG"]
     from pyspark.sql import functions as F
