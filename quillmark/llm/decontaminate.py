@@ -26,14 +26,13 @@ PLACEHOLDERS = "#@~"
 
 @dataclass(frozen=True)
 class TemplateSpec:
-    """``window``: words in a window. ``stride``: documents are looked up at every so many words.
+    """``window``: words in a window. ``share``: the part of an item's windows that a copy must have.
 
-    Every passage of ``window + stride - 1`` words or more that a document shares with an
-    item is found. ``share`` is the part of an item that a copy must have.
+    Every run of ``window`` words that a document shares with an item is found. An item
+    with fewer words is one window of its own length.
     """
 
     window: int = 8
-    stride: int = 4
     share: float = 0.4
     #: Benchmark windows up to this many rows (about 60 MB) are sent to every task, more are joined by shuffle.
     broadcast_rows: int = 2_000_000
@@ -70,43 +69,49 @@ def is_slot(word: Column) -> Column:
     return word.rlike(f"[{PLACEHOLDERS}]")
 
 
-def windows(words: Column, size: int, stride: int = 1) -> Column:
-    """Positions and hashes of runs of ``size`` words; a shorter text is one run, no words give none."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)), F.lit(stride))
-    return F.when(F.size(words) > 0, F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size))))
+def windows(words: Column, size: Column) -> Column:
+    """Hashes of all runs of ``size`` words; null if there are fewer, or none."""
+    starts = F.sequence(F.lit(1), F.size(words) - size + 1)
+    return F.when((size > 0) & (F.size(words) >= size), F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, size))))
 
 
 def benchmark_windows(benchmark: DataFrame, spec: TemplateSpec, item: str, text: str) -> DataFrame:
-    """item, item_at, item_windows, slots and hash for each window of each benchmark item.
+    """item, item_at, item_windows, size, slots and hash for each window of each benchmark item.
 
     A window with placeholders has a second row for its plain words, where ``slots`` is false.
-    If most of its words are placeholders, its template says too little and only that row stays.
+    With plain words for less than half a full window, its template says too little and only
+    that row stays.
     """
     texts = benchmark.select(F.col(item).alias("item"), template_words(F.col(text)).alias("words"),
                              plain_words(F.col(text)).alias("plain"))
-    hashed = texts.select("item", "words", windows(F.col("words"), spec.window).alias("hashes"),
-                          windows(F.col("plain"), spec.window).alias("plain"))
-    rows = hashed.select("item", "words", F.size("hashes").alias("item_windows"),
+    size = F.least(F.size("words"), F.lit(spec.window))
+    hashed = texts.select("item", "words", size.alias("size"), windows(F.col("words"), size).alias("hashes"),
+                          windows(F.col("plain"), size).alias("plain"))
+    rows = hashed.select("item", "words", "size", F.size("hashes").alias("item_windows"),
                          F.posexplode(F.arrays_zip("hashes", "plain")).alias("item_at", "both")).select(
-        "item", "item_at", "item_windows", "both",
+        "item", "item_at", "item_windows", "size", "both",
         F.size(F.filter(F.slice("words", F.col("item_at") + 1, spec.window), is_slot)).alias("n_slots"))
     template = F.struct((F.col("n_slots") > 0).alias("slots"), F.col("both.hashes").alias("hash"))
     verbatim = F.struct(F.lit(False).alias("slots"), F.col("both.plain").alias("hash"))
     kinds = (F.when(F.col("n_slots") == 0, F.array(template))
-             .when(F.col("n_slots") * 2 > spec.window, F.array(verbatim)).otherwise(F.array(template, verbatim)))
-    return rows.select("item", "item_at", "item_windows", F.inline(kinds))
+             .when((F.col("size") - F.col("n_slots")) * 2 < spec.window, F.array(verbatim)).otherwise(F.array(template, verbatim)))
+    return rows.select("item", "item_at", "item_windows", "size", F.inline(kinds))
 
 
 def template_matches(docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec, key: str, item: str,
                      text: str) -> DataFrame:
     """doc, at, item, item_at, item_windows, slots for each equal pair of windows."""
     known = benchmark_windows(benchmark, spec, item, text)
-    if known.count() <= spec.broadcast_rows:
+    # Documents are looked up at each length that an item's windows have, at most ``window`` of them.
+    rows, sizes = known.agg(F.count("*"), F.sort_array(F.collect_set("size"))).first()
+    if rows <= spec.broadcast_rows:
         known = F.broadcast(known)
-    own = docs.select(F.col(key).alias("doc"), F.explode(F.array(
-        template_words(F.col(text)), plain_words(F.col(text)))).alias("words"))
-    own = own.select("doc", F.posexplode(windows(F.col("words"), spec.window, spec.stride)).alias("step", "hash"))
-    return own.join(known, "hash").select("doc", (F.col("step") * spec.stride).alias("at"), "item", "item_at", "item_windows", "slots")
+    own = docs.select(F.col(key).alias("doc"), template_words(F.col(text)).alias("words"),
+                      plain_words(F.col(text)).alias("plain"))
+    hashes = [windows(F.col(c), F.lit(size)) for size in sizes or [spec.window] for c in ("words", "plain")]
+    own = own.select("doc", F.explode(F.array(*hashes)).alias("hashes")).select(
+        "doc", F.posexplode("hashes").alias("at", "hash"))
+    return own.join(known, "hash").select("doc", "at", "item", "item_at", "item_windows", "slots")
 
 
 def slot_conflicts(matches: DataFrame, docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec, key: str,
@@ -142,9 +147,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec = Tem
                  item: str = "item_id", text: str = "text") -> DataFrame:
     """One row for each document and benchmark item that it repeats: the keys, windows found and their share.
 
-    Whole texts are searched. Null and empty texts, on either side, match nothing; an item
-    shorter than a window matches only a document that is no longer. Repeated rows count
-    once, null keys are a key of their own, and other columns are ignored.
+    Whole texts are searched. Null and empty texts, on either side, match nothing. Repeated
+    rows count once, null keys are a key of their own, and other columns are ignored.
     """
     matches = (template_matches(docs, benchmark, spec, key, item, text)
                .withColumn("shift", F.col("at") - F.col("item_at")))
@@ -153,7 +157,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec = Tem
     good = matches.join(conflicts, same[0] & same[1] & same[2], "left_anti")
     return (good.groupBy(F.col("doc").alias(key), F.col("item").alias(item))
             .agg(F.countDistinct("item_at").alias("n_windows"), F.max("item_windows").alias("item_windows"))
-            .withColumn("share", F.least(F.lit(1.0), F.col("n_windows") * spec.stride / F.col("item_windows")))
+            .withColumn("share", F.col("n_windows") / F.col("item_windows"))
             .filter(F.col("share") >= spec.share).drop("item_windows"))
 
 

@@ -40,6 +40,14 @@ def test_lists_of_values_may_change(spark):
     assert found(spark, texts, [asked, "11, 12, 13, 14, 15, 16, 17, 18 and 19"]) == [(n, 0) for n in range(4)]
 
 
+def test_short_questions_are_found_at_every_position(spark):
+    asked = ["which river runs through the city of ghent", "which river runs through the old city of liege",
+             "who wrote this opera", "how many days are in 3 weeks"]
+    texts = ["so " * n + question + " and why" for question in asked for n in range(4)]
+    texts += ["how many days are in 5 weeks then", "how many days are in this month", "who wrote that opera"]
+    assert found(spark, texts, asked) == [(4 * k + n, k) for k in range(4) for n in range(4)] + [(16, 3)]
+
+
 def test_words_and_templates_align(spark):
     texts = [ASKED, "O'Neil's 3.14 m², 12km #@~ x#1 -- «Über» 5 kg", "", "...", "a\n\nB 7 kg. C", "日本 ３ kg", "in İzmir, İKİ 2 KG"]
     from pyspark.sql import functions as F
@@ -50,7 +58,7 @@ def test_words_and_templates_align(spark):
 
 
 def test_short_items_null_keys_and_repeats(spark):
-    assert found(spark, ["two words", "two words more", None], ["two words", None, ""]) == [(0, 0)]
+    assert found(spark, ["two words", "two words more", None], ["two words", None, ""]) == [(0, 0), (1, 0)]
     docs = spark.createDataFrame([(None, ASKED), (None, ASKED), (4, "w " * 100000)], "doc_id long, text string")
     items = spark.createDataFrame([(None, ASKED), (None, ASKED)], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in d.contaminated(docs, items).collect()] == [(None, None)]
@@ -64,6 +72,7 @@ def test_shuffled_join_gives_the_same(spark):
     rows = {(r.doc_id, r.item_id) for r in d.contaminated(docs, items).collect()}
     assert rows == {(r.doc_id, r.item_id)
                     for r in d.contaminated(docs, items, d.TemplateSpec(broadcast_rows=0)).collect()}
-    verbatim = duckdb.sql(f"""select doc_id, item_id from '{folder}/documents.parquet' d
-                              join '{folder}/benchmark.parquet' b on contains(lower(d.text), lower(b.text))""").fetchall()
+    verbatim = duckdb.sql(f"""select doc_id, item_id from (select doc_id, lower(text) as text from '{folder}/documents.parquet') d
+                              join (select item_id, lower(text) as text from '{folder}/benchmark.parquet') b
+                              on contains(d.text, b.text)""").fetchall()
     assert rows == set(verbatim)
