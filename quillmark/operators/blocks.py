@@ -42,6 +42,33 @@ def dense_block(indptr: np.ndarray, cols: np.ndarray, vals: np.ndarray,
     return out
 
 
+#: Row starts, 0-based columns and values of some sparse rows.
+SparseBlock = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def sparse_block(indptr: np.ndarray, cols: np.ndarray, vals: np.ndarray, start: int, stop: int) -> SparseBlock:
+    """Rows start..stop-1 as they are."""
+    lo, hi = indptr[start], indptr[stop]
+    return indptr[start:stop + 1] - lo, cols[lo:hi], vals[lo:hi]
+
+
+def times(block: SparseBlock, matrix: np.ndarray) -> np.ndarray:
+    """The rows times a dense (width, models) matrix; the work follows the rows' own terms."""
+    indptr, cols, vals = block
+    out = np.zeros((len(indptr) - 1, matrix.shape[1]))
+    filled = np.flatnonzero(np.diff(indptr))
+    if len(filled):
+        out[filled] = np.add.reduceat(vals[:, None] * matrix[cols], indptr[filled], axis=0)
+    return out
+
+
+def transposed_times(block: SparseBlock, matrix: np.ndarray, width: int) -> np.ndarray:
+    """The transposed rows times a dense (rows, models) matrix."""
+    indptr, cols, vals = block
+    rows = np.repeat(np.arange(len(indptr) - 1), np.diff(indptr))
+    return np.stack([np.bincount(cols, vals * column[rows], width) for column in matrix.T], axis=1)
+
+
 def _list_column(matrix: np.ndarray) -> pa.Array:
     n, m = matrix.shape
     offsets = pa.array((np.arange(n + 1) * m).astype(np.int32))

@@ -1,7 +1,6 @@
 """Tree ensembles and MLlib learners on the term vectors.
 
-MLlib learners read a vector column; sparse rows are expanded into dense blocks
-inside tasks and turned into vectors on the JVM side. Forests expose no
+MLlib learners read a vector column, which holds sparse rows as they are. Forests expose no
 out-of-bag scores, so bagging is explicit: each bag draws Poisson(1) row weights
 from a seeded hash of (bag, essay_id), a sub-forest is fitted on the weighted
 rows without further resampling, and a row is out of bag for every bag that gave
@@ -14,6 +13,7 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,25 +24,43 @@ from pyspark.ml.classification import (
     LogisticRegression,
     RandomForestClassifier,
 )
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.expressions import VOCAB_SIZE, seeded_hash
 from ..sources import workspace
-from .blocks import dense_features
+from .prep import text_partitions
 
 MAX_POISSON = 12
+VECTORS_PER_TASK = 20_000
 
 
 def vector_rows(rows: DataFrame, keep: Sequence[str], width: int = VOCAB_SIZE,
                 extra: Sequence[str] = ()) -> DataFrame:
-    """``keep`` plus ``features`` (an MLlib vector of the sparse row, then the ``extra`` columns)."""
-    dense = dense_features(rows, list(keep) + list(extra), width, out="arr")
-    arr = F.col("arr")
+    """``keep`` (with essay_id) plus ``features``: the sparse row, then the ``extra`` columns, as an MLlib vector.
+
+    Vectors are as long on disk and in memory as their own terms. They are written as the
+    structure that MLlib stores, spread by essay_id, and read back as vectors. Learners expand
+    a task's rows, so a table of many rows is dealt to more tasks than its size on disk asks for.
+    """
+    indices, values = F.transform("term_ids", lambda t: t - 1), F.col("weights").cast("array<double>")
+    if width == 0:
+        indices, values = F.array().cast("array<int>"), F.array().cast("array<double>")
     if extra:
-        arr = F.concat(arr, F.array(*[F.col(c).cast("double") for c in extra]))
-    return dense.select(*keep, array_to_vector(arr).alias("features"))
+        indices = F.concat(indices, F.array(*[F.lit(width + k) for k in range(len(extra))]))
+        values = F.concat(values, F.array(*[F.col(c).cast("double") for c in extra]))
+    vector = F.struct(F.lit(0).cast("byte").alias("type"), F.lit(width + len(extra)).alias("size"),
+                      indices.alias("indices"), values.alias("values"))
+    spark, parts = rows.sparkSession, text_partitions(rows)
+    folder = f"{workspace.run_dir(spark, 'vectors')}/rows"
+    workspace.write_parquet(rows.select(*keep, vector.alias("features")).repartition(parts, "essay_id"), folder)
+    fields = [T.StructField(c, rows.schema[c].dataType) for c in keep]
+    out = spark.read.schema(T.StructType([*fields, T.StructField("features", VectorUDT())])).parquet(folder)
+    tasks = math.ceil(out.count() / VECTORS_PER_TASK)
+    return out.repartition(tasks, "essay_id") if tasks > parts else out
 
 
 def poisson_weight(bag: int, seed: int, key: str = "essay_id") -> Column:
@@ -203,30 +221,34 @@ def boosted_scores(model, n_trees: int, rows: DataFrame, keep: Sequence[str]) ->
     return rows.select(*keep, (1 / (1 + F.exp(-2 * margin))).alias("score"))
 
 
-_CACHED: list[DataFrame] = []
-
-
-def release() -> None:
-    """Drop the in-memory copies made by ``cache``; their files stay, so later reads still work."""
-    while _CACHED:
-        _CACHED.pop().unpersist()
+_KEPT: ContextVar[list[DataFrame] | None] = ContextVar("kept", default=None)
 
 
 def releasing(job):
-    """Run ``job`` and then drop the in-memory copies it cached (its written files remain)."""
+    """Run ``job`` and then drop the in-memory copies it made (its written files remain, so later reads still work)."""
     @functools.wraps(job)
     def run(*args, **kwargs):
+        kept: list[DataFrame] = []
+        token = _KEPT.set(kept)
         try:
             return job(*args, **kwargs)
         finally:
-            release()
+            _KEPT.reset(token)
+            for df in kept:
+                df.unpersist()
     return run
 
 
+def in_memory(df: DataFrame) -> DataFrame:
+    """Keep ``df``, a scan of written files, in memory until the job around it ends."""
+    out = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if (kept := _KEPT.get()) is not None:
+        kept.append(out)
+    return out
+
+
 def cache(df: DataFrame, job: str, out_dir: str | None = None) -> DataFrame:
     """Write ``df`` under the shared workspace and keep the scan in memory (short lineage)."""
     spark = df.sparkSession
     run = workspace.run_dir(spark, job, out_dir)
-    out = workspace.materialize(spark, df, f"{run}/rows").persist(StorageLevel.MEMORY_AND_DISK)
-    _CACHED.append(out)
-    return out
+    return in_memory(workspace.materialize(spark, df, f"{run}/rows"))

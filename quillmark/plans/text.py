@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from ..functions import text as TX
 from ..operators import prep
 from ..operators.text_features import (
+    STRUCTURAL_ORDER,
     char_ngram_counts,
     fit_vocabulary,
     structural_block,
+    structural_columns,
     tfidf_rows,
 )
 from ..sources import workspace
+from ..sources.saved import SavedTable
 from ..sources.tables import Tables
 
 
@@ -96,6 +99,17 @@ def structural_feature_block(spark: SparkSession, root: str, out_dir: str | None
             .withColumn("weights", F.coalesce("weights", empty_f)))
 
 
+def refresh_text_features(essays: DataFrame, saved_dir: str) -> DataFrame:
+    """The forty structural features of every current essay, from the table saved in ``saved_dir``.
+
+    Only essays that are new, or whose text differs from the one seen last time, are
+    computed; ``reused`` is false for them. Run it after each delivery.
+    """
+    saved = SavedTable(essays.sparkSession, saved_dir, "essay_id")
+    current = prep.current_essays(essays).select("essay_id", "text")
+    return saved.refresh(current, "text", structural_columns).select("essay_id", *STRUCTURAL_ORDER, "reused")
+
+
 def _training_texts(t: Tables) -> DataFrame:
     cur = prep.current_essays(t.essays)
     return (cur.filter(F.col("batch") == "train")

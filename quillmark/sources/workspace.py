@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -58,12 +59,14 @@ def materialize(spark: SparkSession, df: DataFrame, path: str,
 
 
 def write_submission(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write a headed ``essay_id,label`` CSV (one folder per partition value)."""
-    cols = (partition_by or []) + ["essay_id", "label"]
-    writer = (df.select(*cols).write.mode("overwrite")
+    """Write a headed ``id,label`` CSV: one file, or one in the folder of each partition value."""
+    by = partition_by or []
+    rows = df.select(*by, F.col("essay_id").alias("id"), "label")
+    # Two short columns, and whoever takes a submission expects a single file.
+    writer = ((rows.repartition(*by) if by else rows.coalesce(1)).write.mode("overwrite")
               .option("header", True)
               .option("ignoreLeadingWhiteSpace", False)
               .option("ignoreTrailingWhiteSpace", False))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    if by:
+        writer = writer.partitionBy(*by)
     writer.csv(path)

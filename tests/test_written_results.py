@@ -25,7 +25,7 @@ def test_each_run_has_a_submission_with_its_labels(spark, root, tmp_path, job, b
     returned = job(spark, root, out_dir=str(tmp_path))
     columns = [*by, "essay_id", "label"]
     files = spark.read.option("header", True).csv(written(tmp_path, "submission"))
-    rows = sorted(tuple(map(str, r)) for r in files.select(columns).collect())
+    rows = sorted(tuple(map(str, r)) for r in files.withColumnRenamed("id", "essay_id").select(columns).collect())
     assert rows and rows == sorted(tuple(map(str, r)) for r in returned.select(columns).collect())
 
 
