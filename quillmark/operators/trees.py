@@ -19,7 +19,6 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
     RandomForestClassifier,
@@ -163,64 +162,6 @@ def svm_fit(train: DataFrame, reg: float, weight: str, max_iter: int = 1000, tol
                      standardization=False, maxIter=max_iter, tol=tol, fitIntercept=True).fit(train)
 
 
-@dataclass
-class BoostSpec:
-    """Boosting settings: rounds, step, depth, bins, row and column sampling, early-stopping patience."""
-    max_iter: int = 60
-    step_size: float = 0.06
-    max_depth: int = 6
-    max_bins: int = 255
-    subsample: float = 0.81
-    feature_subset: str = "0.41"
-    min_instances: int = 39
-    patience: int = 40
-
-
-def patience_stop(losses: Sequence[float], patience: int) -> int:
-    """Rounds to keep: the best round seen before ``patience`` rounds in a row fail to beat it."""
-    best, best_i = float("inf"), 0
-    for i, loss in enumerate(losses):
-        if loss < best:
-            best, best_i = loss, i
-        elif i - best_i >= patience:
-            break
-    return best_i + 1
-
-
-def fit_boosted(train: DataFrame, spec: BoostSpec, seed: int = 0, weight: str | None = None,
-                validation: str | None = None):
-    """A GBTClassifier model with row weights, and how many of its trees to keep.
-
-    Rows flagged in column ``validation`` are held out of the fit. All ``max_iter``
-    rounds are fitted once, the weighted validation loss of every prefix is read from
-    the model, and patience decides how many trees ``boosted_scores`` should use.
-    Without such rows all trees are kept.
-    """
-    params = dict(labelCol="label", featuresCol="features", maxIter=spec.max_iter,
-                  stepSize=spec.step_size, maxDepth=spec.max_depth, maxBins=spec.max_bins,
-                  subsamplingRate=spec.subsample, featureSubsetStrategy=spec.feature_subset,
-                  minInstancesPerNode=spec.min_instances, seed=seed, lossType="logistic")
-    if weight:
-        params["weightCol"] = weight
-    if not validation:
-        model = GBTClassifier(**params).fit(train)
-        return model, model.getNumTrees
-    model = GBTClassifier(**params).fit(train.filter(~F.col(validation)))
-    val_rows = train.filter(F.col(validation))
-    if val_rows.limit(1).count() == 0:
-        return model, model.getNumTrees
-    return model, patience_stop(model.evaluateEachIteration(val_rows), spec.patience)
-
-
-def boosted_scores(model, n_trees: int, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """``keep`` and score: the class-1 probability given by the first ``n_trees`` trees of a boosted model."""
-    margin = F.lit(0.0)
-    for k, (tree, weight) in enumerate(zip(model.trees[:n_trees], model.treeWeights)):
-        rows = tree.transform(rows, {tree.predictionCol: f"tree_{k}"})
-        margin += F.col(f"tree_{k}") * weight
-    return rows.select(*keep, (1 / (1 + F.exp(-2 * margin))).alias("score"))
-
-
 _KEPT: ContextVar[list[DataFrame] | None] = ContextVar("kept", default=None)
 
 

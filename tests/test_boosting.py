@@ -1,43 +1,90 @@
-"""Boosted trees on made-up rows with a signal: losses fall, prefixes score as the model does, pseudo-labels follow."""
+"""Boosted trees on made-up rows with a signal: splits and leaves by their formulas, falling losses, pseudo-labels."""
 
+import math
 import random
 
+import numpy as np
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from quillmark.operators import metrics, trees
+from quillmark.operators import boosting, metrics
 from quillmark.operators.ensemble import add_pseudo_labels
 
 
+def made_up_rows(n):
+    """Rows of four terms, some absent; the label says whether the first two weigh more than 1 together."""
+    draw = random.Random(3)
+    for k in range(n):
+        x = [draw.random() * (draw.random() < 0.9) for _ in range(4)]
+        terms = [j for j in range(4) if x[j]]
+        yield (f"e{k}", int(x[0] + x[1] > 1), 1.0 + k % 3, k % 10 == 0, [j + 1 for j in terms], [x[j] for j in terms])
+
+
+def table(spark, n):
+    return spark.createDataFrame(list(made_up_rows(n)), "essay_id string, label int, weight double, is_val boolean, "
+                                                        "term_ids array<int>, weights array<float>").cache()
+
+
 @pytest.fixture(scope="module")
 def fitted(spark):
-    draw = random.Random(3)
-    rows = []
-    for k in range(1500):
-        x = [draw.random() for _ in range(4)]
-        rows.append((f"e{k}", int(x[0] + x[1] > 1), Vectors.dense(x), k % 10 == 0, 1.0))
-    rows = spark.createDataFrame(rows, ["essay_id", "label", "features", "is_val", "w"])
-    spec = trees.BoostSpec(max_iter=25, step_size=0.3, max_depth=3, max_bins=32, min_instances=5, patience=10)
-    return rows.cache(), *trees.fit_boosted(rows, spec, weight="w", validation="is_val")
+    rows = table(spark, 1500)
+    spec = boosting.BoostSpec(rounds=25, rate=0.3, leaves=8, depth=3, least_rows=5, column_share=1.0, patience=10)
+    return rows, boosting.fit_boosted(rows, spec)[0]
+
+
+@pytest.mark.parametrize("rows_per_task", [20_000, 60])
+def test_first_split_and_leaves_follow_the_formulas(spark, rows_per_task):
+    spec = boosting.BoostSpec(rounds=1, rate=0.1, leaves=2, least_rows=20, row_share=1.0, column_share=1.0)
+    model, = boosting.fit_boosted(table(spark, 400), spec, rows_per_task=rows_per_task)
+    rows = [r for r in made_up_rows(400) if not r[3]]
+    weights = np.array([[dict(zip(r[4], r[5], strict=True)).get(j + 1, 0.0) for j in range(4)] for r in rows], np.float32)
+    y, a = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
+    g, h = a * (0.5 - y), a * 0.25
+
+    def score(kept):
+        return g[kept].sum() ** 2 / (h[kept].sum() + spec.l2)
+
+    best = (0.0, None)
+    for term in range(4):
+        for cut in [0.0, *model.cuts[term]]:
+            high = weights[:, term] > cut
+            if min(high.sum(), (~high).sum()) >= spec.least_rows:
+                gain = (score(high) + score(~high) - score(high | ~high)) / 2
+                best = max(best, (gain, term, cut), key=lambda b: b[0])
+    _, term, cut = best
+    tree, = model.trees
+    assert tree.term == [term, -1, -1] and [0.0, *model.cuts[term]][tree.bin[0] - 1] == cut
+    high = weights[:, term] > cut
+    want = [-spec.rate * g[kept].sum() / (h[kept].sum() + spec.l2) for kept in (~high, high)]
+    assert tree.value[1:] == pytest.approx(want, rel=1e-9)
+
+
+def test_tasks_do_not_change_the_trees(spark):
+    rows = table(spark, 600)
+    spec = boosting.BoostSpec(rounds=3, rate=0.3, least_rows=10, column_share=0.7)
+    one, other = (boosting.fit_boosted(rows, spec, [4, 5], rows_per_task=n) for n in (20_000, 100))
+    for a, b in zip(one, other, strict=True):
+        assert [t.term for t in a.trees] == [t.term for t in b.trees] and a.losses == pytest.approx(b.losses)
+    assert one[0].losses != one[1].losses
 
 
 def test_validation_loss_falls_over_several_rounds(fitted):
-    rows, model, n_trees = fitted
-    losses = model.evaluateEachIteration(rows.filter("is_val"))
-    assert n_trees > 5 and losses[n_trees - 1] == min(losses[:n_trees]) < 0.7 * losses[0]
+    _, model = fitted
+    n_trees = len(model.trees)
+    assert n_trees > 5 and model.losses[n_trees] == min(model.losses) < 0.7 * model.losses[0]
+    assert all(sum(t < 0 for t in tree.term) <= 8 for tree in model.trees)
 
 
-def test_scores_of_all_trees_are_the_models(fitted):
-    rows, model, _ = fitted
-    ours = {r.essay_id: r.score for r in trees.boosted_scores(model, model.getNumTrees, rows, ["essay_id"]).collect()}
-    for r in model.transform(rows).select("essay_id", "probability").collect():
-        assert ours[r.essay_id] == pytest.approx(r.probability[1], abs=1e-9)
+def test_scores_give_the_validation_loss(fitted):
+    rows, model = fitted
+    held = model.scores(rows.filter("is_val"), ["label"]).collect()
+    loss = -sum(math.log(r.score if r.label else 1 - r.score) for r in held) / len(held)
+    assert loss == pytest.approx(model.losses[len(model.trees)], rel=1e-9)
 
 
 def test_confident_rows_become_pseudo_labels(fitted):
-    rows, model, n_trees = fitted
-    scored = trees.boosted_scores(model, n_trees, rows, ["essay_id", "label", "is_val"]).filter("is_val")
+    rows, model = fitted
+    scored = model.scores(rows.filter("is_val"), ["essay_id", "label"])
     labelled = rows.filter("not is_val").select("essay_id", "label")
     added = add_pseudo_labels(labelled, scored.select(F.lit("r").alias("run_id"), "essay_id", "score"))
     pseudo = {r.essay_id: r.label for r in added.filter("source = 'pseudo'").collect()}

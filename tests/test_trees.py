@@ -48,13 +48,13 @@ def test_growth_curve_covers_more_rows_as_trees_grow(spark, root):
 def test_forest_and_boosting_label_every_template_id(spark, root):
     tm, _ = LearnerData(root).template()
     ids = set(tm["essay_id"])
-    for df in (trees.random_forest(spark, root, n_trees=10), trees.boosted_trees(spark, root, max_iter=5)):
+    for df in (trees.random_forest(spark, root, n_trees=10), trees.boosted_trees(spark, root, rounds=5)):
         rows = df.collect()
         assert {r["essay_id"] for r in rows} == ids
         assert all(0.0 <= r["probability"] <= 1.0 and r["label"] == int(r["probability"] >= 0.5) for r in rows)
 
 
 def test_self_training_averages_round_one_and_round_two_members(spark, root):
-    rows = trees.self_train(spark, root, seeds=2, max_iter=3).collect()
+    rows = trees.self_train(spark, root, seeds=2, rounds=3).collect()
     assert rows and all(r["n_members"] == 3 for r in rows)
     assert all(r["label"] == int(r["probability"] >= 0.5) for r in rows)
