@@ -3,7 +3,8 @@
 Two sets that are similar enough share an element among the first few of each, under any
 one order of all elements. Candidates are looked up under an order that puts rare shingles
 first, so that passages found in very many texts bring few together, and must then also
-share first elements under further orders before their overlap is counted.
+share first elements under further orders before their overlap is counted. Before any text moves, a pair
+must also pass a comparison of how many shingles each set has in each of 256 parts of the hash space.
 
 Texts with equal sets are one node. Inside a group of near copies not all pairs are formed:
 each text is first compared with the one that it shares most with, and only texts still in different
@@ -85,6 +86,34 @@ def shingle_ranks(docs: DataFrame, text: str, spec: JaccardSpec) -> np.ndarray:
     return np.maximum(0, 3 * np.log2(np.maximum(total, 1) / max(1.0, total.mean()))).astype(np.uint8)
 
 
+def spectrum(found: np.ndarray) -> bytes:
+    """How many shingles lie in each of 256 parts of the hash space, up to 255."""
+    parts = np.bincount(((found >> np.uint64(36)) & np.uint64(255)).astype(np.int64), minlength=256)
+    return np.minimum(parts, 255).astype(np.uint8).tobytes()
+
+
+def alike(pairs: DataFrame, nodes: DataFrame, spec: JaccardSpec) -> DataFrame:
+    """The ``pairs`` (a, b) whose sets can be similar enough, judged by their spectra.
+
+    Spectra differ by no more than the number of elements that only one of two sets has, so no link is lost.
+    """
+    known = nodes.groupBy("node").agg(F.any_value("spectrum").alias("spectrum"), F.any_value("size").alias("size"))
+    for side in ("a", "b"):
+        pairs = pairs.join(known.select(F.col("node").alias(side), F.col("spectrum").alias(f"{side}_spectrum"),
+                                        F.col("size").alias(f"{side}_size")), side)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16)
+                    for k in (2, 3))
+            sizes = batch.column(4).to_numpy() + batch.column(5).to_numpy()
+            # With d elements in one set only, the sets share (sizes - d) / 2 of (sizes + d) / 2.
+            d = np.abs(a - b).sum(axis=1, dtype=np.int64)
+            yield batch.select(["a", "b"]).filter(pa.array(100 * (sizes - d) >= spec.percent * (sizes + d)))
+
+    return pairs.select("a", "b", "a_spectrum", "b_spectrum", "a_size", "b_size").mapInArrow(compare, "a long, b long")
+
+
 def in_order(found: np.ndarray, ranks: np.ndarray, order: int) -> np.ndarray:
     """The shingles by commonness and then by a hash of their own for each order."""
     key = mix(found ^ np.uint64(order * 0x9E3779B9 + 1)) >> np.uint64(8)
@@ -92,27 +121,29 @@ def in_order(found: np.ndarray, ranks: np.ndarray, order: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, text: str, ranks: np.ndarray, spec: JaccardSpec) -> DataFrame:
-    """``docs`` with size, node (a hash of the shingle set, null for none) and first (its first elements)."""
+    """``docs`` with size, node (a hash of the shingle set, null for none), its spectrum and first (its first elements)."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     kept = [c for c in docs.columns if c != text]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, firsts = [], [], []
+            sizes, nodes, spectra, firsts = [], [], [], []
             for value in batch.column(batch.schema.get_field_index(text)).cast(pa.binary()):
                 found = shingles(value.as_py(), spec.words)
                 sizes.append(len(found))
                 nodes.append(int.from_bytes(blake2b(found.tobytes(), digest_size=8).digest(), "little", signed=True)
                              if len(found) else None)
+                spectra.append(spectrum(found))
                 firsts.append(in_order(found, shared.value, 0)[:spec.first(len(found))].view(np.int64)
                               if len(found) else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(batch.schema.get_field_index(c)) for c in kept]
-                + [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(firsts, pa.list_(pa.int64()))],
-                names=[*kept, "size", "node", "first"])
+                + [pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(spectra, pa.binary()),
+                   pa.array(firsts, pa.list_(pa.int64()))],
+                names=[*kept, "size", "node", "spectrum", "first"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
-    return docs.mapInArrow(run, f"{fields}, size long, node long, first array<long>")
+    return docs.mapInArrow(run, f"{fields}, size long, node long, spectrum binary, first array<long>")
 
 
 def may_link(a: str, b: str, spec: JaccardSpec) -> Column:
@@ -127,8 +158,9 @@ def shared_elements(nodes: DataFrame) -> DataFrame:
 
     ``other`` is the set with the fewest rarer elements: among near copies, the least edited.
     """
+    # Dealt by element once, for both the groups and the join.
     firsts = nodes.select("node", "size", F.posexplode("first").alias("at", "element")).select(
-        "element", F.struct("at", "size", "node").alias("own"))
+        "element", F.struct("at", "size", "node").alias("own")).repartition("element")
     several = (firsts.groupBy("element")
                .agg(F.min("own").alias("other"), F.min("own.node").alias("least"), F.max("own.node").alias("last"))
                .filter("least != last").drop("least", "last"))
@@ -143,6 +175,7 @@ def verified(pairs: DataFrame, docs: DataFrame, rows: DataFrame, ranks: np.ndarr
     the texts compared with it; a b with many is dealt out to several tasks.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    pairs = materialize(docs.sparkSession, pairs, run_dir(docs.sparkSession, "jaccard_candidates"))
     shares = pairs.groupBy("b").agg(F.ceil(F.count("a") / spec.comparisons).alias("shares"))
     leaders = shares.select(F.col("b").alias("node"), "b", F.explode(F.sequence(F.lit(1), "shares")).alias("share"))
     members = pairs.join(shares, "b").select(
@@ -194,7 +227,8 @@ def link_components(docs: DataFrame, text: str = "text", spec: JaccardSpec = Jac
     met = shared.filter((F.col("own.node") != F.col("other.node")) & may_link("own", "other", spec)).groupBy(
         F.col("own.node").alias("a"), F.col("other.node").alias("b")).count()
     first = met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
-    links = materialize(spark, verified(first, docs, rows, ranks, text, spec), f"{folder}/first")
+    first = materialize(spark, first, f"{folder}/nearest")
+    links = materialize(spark, verified(alike(first, nodes, spec), docs, rows, ranks, text, spec), f"{folder}/first")
 
     parts = connected_components(links)
     placed = (shared.select("element", "own", F.col("own.node").alias("node")).join(parts, "node", "left")
@@ -209,9 +243,9 @@ def link_components(docs: DataFrame, text: str = "text", spec: JaccardSpec = Jac
         & ((F.col("y_part") == F.col("main")) | (F.col("x.node") > F.col("y.node"))))
     second = (across.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
               .join(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    more = verified(second, docs, rows, ranks, text, spec)
+    more = verified(alike(second, nodes, spec), docs, rows, ranks, text, spec)
     final = connected_components(links.union(more))
-    return (sets.drop("first", "row").join(final, "node", "left")
+    return (sets.drop("first", "spectrum", "row").join(final, "node", "left")
             .withColumn("component", F.coalesce("component", "node")).drop("node"))
 
 
