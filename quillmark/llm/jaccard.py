@@ -98,9 +98,15 @@ def alike(pairs: DataFrame, nodes: DataFrame, spec: JaccardSpec) -> DataFrame:
     Spectra differ by no more than the number of elements that only one of two sets has, so no link is lost.
     """
     known = nodes.groupBy("node").agg(F.any_value("spectrum").alias("spectrum"), F.any_value("size").alias("size"))
-    for side in ("a", "b"):
-        pairs = pairs.join(known.select(F.col("node").alias(side), F.col("spectrum").alias(f"{side}_spectrum"),
-                                        F.col("size").alias(f"{side}_size")), side)
+    # A set that very many are compared with is dealt out to several tasks; there are few of those.
+    busy = (pairs.groupBy("b").agg(F.ceil(F.count("a") / spec.comparisons).alias("shares")).filter("shares > 1"))
+    share = F.coalesce("shares", F.lit(1))
+    leaders = known.join(busy.withColumnRenamed("b", "node"), "node", "left").select(
+        F.col("node").alias("b"), F.explode(F.sequence(F.lit(1), share)).alias("share"),
+        F.col("spectrum").alias("b_spectrum"), F.col("size").alias("b_size"))
+    members = known.select(F.col("node").alias("a"), F.col("spectrum").alias("a_spectrum"), F.col("size").alias("a_size"))
+    pairs = (pairs.join(busy, "b", "left").withColumn("share", F.pmod(F.xxhash64("a"), share) + 1)
+             .join(members, "a").join(leaders, ["b", "share"]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -243,6 +249,7 @@ def link_components(docs: DataFrame, text: str = "text", spec: JaccardSpec = Jac
         & ((F.col("y_part") == F.col("main")) | (F.col("x.node") > F.col("y.node"))))
     second = (across.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
               .join(first.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    second = materialize(spark, second, f"{folder}/across")
     more = verified(alike(second, nodes, spec), docs, rows, ranks, text, spec)
     final = connected_components(links.union(more))
     return (sets.drop("first", "spectrum", "row").join(final, "node", "left")
