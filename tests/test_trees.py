@@ -7,7 +7,9 @@ import pytest
 
 from conftest import data_dir
 from learner_data import LearnerData
+from quillmark.operators import design
 from quillmark.plans import trees
+from quillmark.sources.tables import Tables
 
 
 def poisson_draw(seed, bag, essay_id, cap=12):
@@ -58,3 +60,31 @@ def test_self_training_averages_round_one_and_round_two_members(spark, root):
     rows = trees.self_train(spark, root, seeds=2, rounds=3).collect()
     assert rows and all(r["n_members"] == 3 for r in rows)
     assert all(r["label"] == int(r["probability"] >= 0.5) for r in rows)
+
+
+def test_pruned_vectors_keep_only_terms_that_are_split_on(spark):
+    small = str(data_dir() / "sf0.001")
+    _, x = LearnerData(small).rows("SELECT essay_id FROM valid")
+    before = {r.essay_id: dict(zip(r.term_ids, r.weights, strict=True)) for r in design.supplied_vectors(Tables(spark, small)).collect()}
+    rows = trees.prune_features(spark, small, scout_trees=3).collect()
+    assert {r.essay_id for r in rows} == set(before) and len(rows) == len(x)
+    kept = {t for r in rows for t in r.term_ids}
+    assert len({r.n_kept_terms for r in rows}) == 1 and len(kept) <= rows[0].n_kept_terms
+    for r in rows:
+        assert dict(zip(r.term_ids, r.weights, strict=True)) == {t: w for t, w in before[r.essay_id].items() if t in kept}
+
+
+def test_importance_falls_and_sums_to_one(spark):
+    rows = sorted(trees.feature_importance(spark, str(data_dir() / "sf0.001"), n_trees=5).collect(), key=lambda r: r.rank)
+    shares = [r.importance for r in rows]
+    assert shares == sorted(shares, reverse=True) and sum(shares) == pytest.approx(1)
+    assert rows[-1].cumulative_share == pytest.approx(1) and rows[0].top50_share == pytest.approx(sum(shares[:50]))
+
+
+def test_forest_job_labels_the_template(spark, tmp_path):
+    small = str(data_dir() / "sf0.001")
+    rows = trees.forest_prior_job(spark, small, n_bags=3, trees_per_bag=3, out_dir=str(tmp_path)).collect()
+    tm, _ = LearnerData(small).template()
+    assert {r.essay_id for r in rows} == set(tm["essay_id"]) and {r.label for r in rows} <= {0, 1}
+    lowest = min((r.probability for r in rows if r.label), default=1.0)
+    assert all(r.probability < lowest for r in rows if not r.label)
