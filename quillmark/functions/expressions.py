@@ -43,6 +43,11 @@ def macro_f1_from_counts(tp: Column, fp: Column, fn: Column, tn: Column) -> Colu
     return (f1_from_counts(tp, fp, fn) + f1_from_counts(tn, fn, fp)) / 2
 
 
+def noise_verdict(ratio: Column) -> Column:
+    """How a mean difference of ``ratio`` standard errors reads: 'real', 'suggestive' or 'noise'."""
+    return F.when(F.abs(ratio) >= 2, "real").when(F.abs(ratio) >= 1, "suggestive").otherwise("noise")
+
+
 def confusion_sums(label: str = "label", prediction: str = "prediction",
                    weight: str | None = None) -> list[Column]:
     """tp, fp, fn, tn aggregate columns, optionally weighted."""

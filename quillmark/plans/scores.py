@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.expressions import default_prediction, macro_f1_from_counts, safe_ratio
+from ..functions.expressions import default_prediction, macro_f1_from_counts, noise_verdict, safe_ratio
 from ..operators import metrics as M
 from ..operators import prep
 from ..operators import thresholds as TH
@@ -122,10 +122,7 @@ def paired_fold_delta(spark: SparkSession, root: str, model_a: str = "gbdt",
     se = F.when(F.col("n_folds") >= 2, F.col("sd") / F.sqrt(F.col("n_folds")))
     out = s.select("n_folds", "mean_delta", se.alias("se"))
     ratio = F.when(F.col("se") != 0, F.col("mean_delta") / F.col("se"))
-    out = out.withColumn("ratio", ratio)
-    verdict = (F.when(F.abs(F.col("ratio")) >= 2, "real")
-               .when(F.abs(F.col("ratio")) >= 1, "suggestive").otherwise("noise"))
-    return out.withColumn("verdict", verdict)
+    return out.withColumn("ratio", ratio).withColumn("verdict", noise_verdict(F.col("ratio")))
 
 
 def class_distribution(spark: SparkSession, root: str) -> DataFrame:

@@ -9,11 +9,12 @@ the fitted vocabulary (bounded at 5,000 terms) shipped in the plan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import text as TX
 from ..operators import prep
+from ..operators.ordered import running_counts
 from ..operators.text_features import (
     STRUCTURAL_ORDER,
     char_ngram_counts,
@@ -110,6 +111,43 @@ def refresh_text_features(essays: DataFrame, saved_dir: str) -> DataFrame:
     return saved.refresh(current, "text", structural_columns).select("essay_id", *STRUCTURAL_ORDER, "reused")
 
 
+def feature_separation(features: DataFrame, names: list[str]) -> DataFrame:
+    """Per feature: auc and medians of machine against human essays, and the distance ks of train and test.
+
+    ``features`` has batch, label (null where unlabelled) and the columns ``names``. All
+    measures follow from one table of running counts over the distinct values of each feature.
+    """
+    groups = {"machine": F.col("label") == 1, "human": F.col("label") == 0,
+              "train": F.col("batch") == "train", "test": F.col("batch") == "test"}
+    values = F.array(*[F.struct(F.lit(c).alias("feature"), F.round(F.col(c).cast("double"), 6).alias("value")) for c in names])
+    long = features.select(*[F.coalesce(g, F.lit(False)).cast("long").alias(k) for k, g in groups.items()], F.inline(values))
+    running = running_counts(long, ["feature"], "value", list(groups))
+    sizes = running.groupBy("feature").agg(*[F.sum(k).alias(f"n_{k}") for k in groups])
+
+    def median(group: str) -> Column:
+        rank = (F.col(f"n_{group}") - 1) / 2
+        middle = [F.min(F.when(F.col(f"upto_{group}") > r, F.col("value"))) for r in (F.floor(rank), F.ceil(rank))]
+        return (middle[0] + middle[1]) / 2
+
+    below = F.col("upto_human") - F.col("human") / 2
+    apart = F.col("upto_train") / F.col("n_train") - F.col("upto_test") / F.col("n_test")
+    pairs = F.col("n_machine") * F.col("n_human")
+    return (running.join(sizes, "feature").groupBy("feature").agg(
+        F.sum(F.when(pairs > 0, F.col("machine") * below / pairs)).alias("auc"),
+        median("human").alias("median_human"), median("machine").alias("median_machine"),
+        F.max(F.when((F.col("n_train") > 0) & (F.col("n_test") > 0), F.abs(apart))).alias("ks")))
+
+
+def text_feature_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How well each text feature alone tells machine from human essays, and how far it drifts from train to test."""
+    t = Tables(spark, root)
+    features = structural_columns(_current(spark, root), ["essay_id", "batch"])
+    label = F.when(F.col("batch") == "train", F.col("label")).alias("label")
+    rows = (features.join(prep.valid_labels(t.essay_labels), "essay_id", "left")
+            .select("batch", label, *STRUCTURAL_ORDER))
+    return feature_separation(rows, STRUCTURAL_ORDER)
+
+
 def _training_texts(t: Tables) -> DataFrame:
     cur = prep.current_essays(t.essays)
     return (cur.filter(F.col("batch") == "train")
