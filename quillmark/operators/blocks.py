@@ -76,7 +76,7 @@ def _list_column(matrix: np.ndarray) -> pa.Array:
 
 
 def block_scores(df: DataFrame, weights: np.ndarray, keep: Sequence[str],
-                 group: str | None = None, out: str = "scores", width: int | None = None) -> DataFrame:
+                 group: str | None = None, out: str = "scores") -> DataFrame:
     """``keep`` columns plus ``out``: array of x . weights[g, m] for every model m.
 
     ``weights`` has shape (G, M, width); a row uses the G-slice named by its
@@ -87,8 +87,7 @@ def block_scores(df: DataFrame, weights: np.ndarray, keep: Sequence[str],
     w3 = np.asarray(weights, dtype=np.float64)
     if w3.ndim == 2:
         w3 = w3[None, :, :]
-    n_groups, n_models, d = w3.shape
-    width = width or d
+    n_models = w3.shape[1]
     keep = list(keep)
     fields = [df.schema[c] for c in keep]
     schema = T.StructType(fields + [T.StructField(out, T.ArrayType(T.DoubleType()))])
@@ -108,11 +107,11 @@ def block_scores(df: DataFrame, weights: np.ndarray, keep: Sequence[str],
             res = np.zeros((n, n_models))
             for start in range(0, n, BLOCK_ROWS):
                 stop = min(n, start + BLOCK_ROWS)
-                x = dense_block(indptr, cols, vals, start, stop, width)
+                block = sparse_block(indptr, cols, vals, start, stop)
                 gb = g[start:stop]
                 for gi in np.unique(gb):
                     sel = np.nonzero(gb == gi)[0]
-                    res[start + sel] = x[sel] @ wt[gi]
+                    res[start + sel] = times(block, wt[gi])[sel]
             arrays = [batch.column(batch.schema.get_field_index(c)) for c in keep]
             yield pa.RecordBatch.from_arrays(arrays + [_list_column(res)], names=keep + [out])
 

@@ -42,7 +42,7 @@ def test_probabilities_are_those_of_the_exact_optimum(spark, tmp_path):
     assert len(got) == duckdb.sql(f"SELECT count(DISTINCT essay_id) FROM '{root}/submission_template.parquet'").fetchall()[0][0]
     for r in got:
         row = hashed(essays.text.get(r.essay_id, ""))
-        assert r.probability == pytest.approx(1 / (1 + np.exp(-(x @ row) @ alpha - b)), abs=1e-4)
+        assert r.probability == pytest.approx(1 / (1 + np.exp(-(x @ row) @ alpha - b)), abs=1e-6)
         assert r.label == (r.probability >= 0.5)
 
 
