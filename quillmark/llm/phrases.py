@@ -1,8 +1,8 @@
 """Removal of passages that recur word by word, located with Aho-Corasick automata.
 
-Runs of words whose hash is found at two places or more confirm which passages recur. They
-are compiled into automata, one for each few megabytes of text, and all documents stream
-through theirs, which finds every occurrence by its words.
+Runs of words whose hash is found at two places or more confirm which passages recur. Cut into
+pieces, they are compiled into automata, one for each few megabytes of text, and all documents
+stream through theirs, which finds every occurrence by its words, in time linear in the text.
 """
 
 from __future__ import annotations
@@ -34,18 +34,19 @@ def removed_words(texts: list[bytes], known: np.ndarray, size: int) -> list[np.n
         lines.append((b" " + b" ".join(parts) + b" ").decode("latin-1"))
         starts.append(np.cumsum([0, *(len(p) + 1 for p in parts)]))
         for a, b in runs_of(contains(known, word_windows(hashes, size))):
-            end = b + size - 1
-            passage = lines[-1][starts[-1][a]:starts[-1][end] + 1]
-            found.add_word(passage, (len(passage), int(end - a)))
+            # Pieces of equal length in words never nest, so at most one match ends at any word.
+            for first in (*range(a, b - 1, size), b - 1):
+                passage = lines[-1][starts[-1][first]:starts[-1][first + size] + 1]
+                found.add_word(passage, len(passage))
     if len(found):
         found.make_automaton()
     flags = []
     for line, begin in zip(lines, starts, strict=True):
         change = np.zeros(len(begin), np.int64)
-        for last, (length, count) in found.iter(line) if len(found) else ():
-            at = int(np.searchsorted(begin, last - length + 1))
-            change[at] += 1
-            change[at + count] -= 1
+        matches = np.array([last - length + 1 for last, length in found.iter(line)] if len(found) else [], np.int64)
+        at = np.searchsorted(begin, matches)
+        np.add.at(change, at, 1)
+        np.add.at(change, at + size, -1)
         flags.append(np.cumsum(change)[:-1] > 0)
     return flags
 

@@ -46,3 +46,9 @@ def test_empty_table_and_null_keys(spark):
     docs = spark.createDataFrame([(None, "w " * 50), (None, "w " * 50)], "doc_id long, text string")
     assert [tuple(r) for r in phrases.without_recurring(docs).collect()] == [(None, 50, 50, "")] * 2
     assert phrases.without_recurring(docs.limit(0)).collect() == []
+
+
+def test_long_texts_of_one_word(spark):
+    docs = spark.createDataFrame([(k, f"new{k} " + "w " * (5000 * k)) for k in range(1, 40)], "doc_id long, text string")
+    rows = {r.doc_id: tuple(r)[1:] for r in phrases.without_recurring(docs).collect()}
+    assert rows == {k: (5000 * k + 1, 5000 * k, f"new{k}") for k in range(1, 40)}
