@@ -64,14 +64,15 @@ def render(turns: list[Turn], template: Template) -> tuple[str, bool, list[tuple
 
 
 def format_conversations(turns: DataFrame, template: Template = marked_turns, learn: str = "assistant",
-                         together: int = 32) -> DataFrame:
+                         together: int | None = None) -> DataFrame:
     """conv_id, part, formatted, rewrites and spans of texts (``loss`` where the role is ``learn``).
 
     ``turns`` has conv_id, turn, role and text; other columns are ignored. Turns are ordered
     by turn, then role and text; repeated rows stay, null roles and texts count as empty, a
-    null conv_id is one conversation. At most ``together`` turns are rendered as one, so
-    that cost and memory grow with a conversation's length only in proportion: a longer one
-    continues in further parts, in order, in the same partition. Positions are in code points.
+    null conv_id is one conversation. Every turn is rendered after all earlier ones, so the cost
+    grows with the square of a conversation's length. For a template that merely joins its turns,
+    ``together`` keeps it in proportion: at most so many turns are rendered as one, and a longer
+    conversation continues in further parts, in order, in the same partition. Positions are in code points.
     """
     names = ["conv_id", "turn", "role", "text"]
     rows = turns.select(*names).repartition("conv_id").sortWithinPartitions(*names)
@@ -139,5 +140,6 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
             [pa.array(c, t) for c, t in zip(list(columns) or [[]] * 6, kinds, strict=True)],
             names=["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
-    return format_conversations(turns).mapInArrow(
+    # The default template joins its turns.
+    return format_conversations(turns, together=32).mapInArrow(
         run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -51,3 +51,13 @@ def test_odd_tables(spark):
     turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string, part int")
     check(spark, turns)
     assert chat.conversation_digests(turns.limit(0)).collect() == []
+
+
+def test_long_conversations_keep_one_header_and_show_rewriting(spark):
+    turns = spark.range(100).selectExpr("7L conv_id", "id turn", "if(id % 2 = 1, 'assistant', 'user') role", "concat('t', id) text")
+    headed = lambda turns: "HEAD " + "".join(f"[{t}]" for _, t in turns)
+    forgets = lambda turns: headed(turns if len(turns) < 50 else turns[10:])
+    row, = chat.format_conversations(turns, headed).collect()
+    assert row.formatted == headed([("", f"t{k}") for k in range(100)]) and not row.rewrites
+    assert [row.formatted[s.start:s.end] for s in row.spans] == [f"t{k}" for k in range(100)]
+    assert chat.format_conversations(turns, forgets).first().rewrites
