@@ -39,6 +39,8 @@ RULES = (
 #: Raise this whenever RULES change: contents are then scanned once more.
 RULES_VERSION = 1
 SPAN = "array<struct<start:int,rank:int,end:int,kind:string>>"
+#: Matches whose spans are gathered together.
+RUN = 200
 LEDGER = f"content string, rules int, spans {SPAN}"
 
 
@@ -52,19 +54,28 @@ def rule_spans(text: Column, rank: int, rule: Rule) -> Column:
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
     between = F.split(text, rule.pattern, -1)
     steps = F.arrays_zip(F.transform(between, F.length).alias("gap"), matches.alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.lit(None).cast(SPAN).alias("spans"))
-
     def step(state: Column, x: Column) -> Column:
         begin = state["at"] + x["gap"]
         end = begin + F.coalesce(F.length(x["found"]), F.lit(0))
         value = F.regexp_extract(x["found"], rule.pattern, rule.group) if rule.group else x["found"]
         span = F.array(F.struct(begin.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
                                 F.lit(rule.kind).alias("kind")))
-        spans = F.coalesce(state["spans"], F.array().cast(SPAN))
-        return F.struct(end.alias("at"),
-                        F.when(F.length(value) >= rule.least, F.concat(spans, span)).otherwise(spans).alias("spans"))
-
-    found = F.aggregate(steps, start, step, lambda state: state["spans"])
+        return after(end, F.when(F.length(value) >= rule.least, F.concat(state["spans"], span)).otherwise(state["spans"]))
+
+    def after(at: Column, spans: Column) -> Column:
+        return F.struct(at.alias("at"), spans.alias("spans"))
+
+    # An array that grows by one span is copied each time, so spans gather in short runs first.
+    none = F.array().cast(SPAN)
+    # The steps are bound to a variable, since an expression within a lambda is worked out at every call.
+    runs = F.transform(F.array(steps), lambda s: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(s) - 1) / RUN).cast("int")), lambda k: F.slice(s, k * RUN + 1, RUN)))[0]
+    start = F.struct(F.array().cast(f"array<{SPAN}>").alias("done"), after(F.lit(0), none).alias("last"))
+    found = F.aggregate(
+        runs, start,
+        lambda state, run: F.struct(F.concat(state["done"], F.array(state["last"]["spans"])).alias("done"),
+                                    F.aggregate(run, after(state["last"]["at"], none), step).alias("last")),
+        lambda state: F.flatten(F.concat(state["done"], F.array(state["last"]["spans"]))))
     return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(SPAN))
 
 
