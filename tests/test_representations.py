@@ -6,8 +6,9 @@ import pytest
 import xxhash
 
 from conftest import data_dir
+from test_newton import solve
 from quillmark.operators.text_features import STRUCTURAL_ORDER
-from quillmark.plans.representations import char_hash_submission_job, compared_with
+from quillmark.plans.representations import char_hash_submission_job, compared_with, part_scores, with_measures
 from quillmark.plans.text import feature_separation, refresh_text_features, text_feature_audit
 
 CURRENT = """
@@ -84,3 +85,23 @@ def test_gains_are_judged_fold_by_fold(spark):
     assert got["better"].delta == pytest.approx(delta.mean())
     assert got["better"].se == pytest.approx(delta.std(ddof=1) / np.sqrt(3))
     assert (got["better"].verdict, got["same"].verdict, got["better"].holdout_f1) == ("real", "noise", 0.3)
+
+
+def test_folds_and_holdout_are_judged_by_models_that_never_saw_them(spark):
+    draw = np.random.default_rng(6)
+    n = 300
+    x = np.column_stack([draw.random((n, 3)), draw.normal(50, 20, n), np.full(n, 7.0)])  # the last measure never varies
+    y = (x[:, 0] + x[:, 3] / 60 + draw.normal(0, 0.3, n) > 1.3).astype(int)
+    part = draw.integers(0, 4, n)  # 3 is the holdout
+    rows = [(str(i), int(y[i]), "holdout" if part[i] == 3 else "fit", None if part[i] == 3 else int(part[i]), [1, 2, 3],
+             x[i, :3].tolist(), float(x[i, 3]), float(x[i, 4])) for i in range(n)]
+    table = spark.createDataFrame(rows, "essay_id string, label int, split string, fold int, term_ids array<int>, "
+                                        "weights array<double>, m double, same double")
+    got = {r.fold: r.macro_f1 for r in part_scores(with_measures(table, ["m", "same"], 3), 3, ["m", "same"], 3, 1.0).collect()}
+    for held in range(4):
+        seen = (part != held) & (part != 3)
+        scaled = (x - [0, 0, 0, x[seen, 3].mean(), 7.0]) / [1, 1, 1, x[seen, 3].std(), 1]
+        z = solve(scaled[seen], y[seen], 1.0)
+        label, guess = y[part == held], scaled[part == held] @ z[:-1] + z[-1] >= 0
+        f1 = [2 * ((label == c) & (guess == c)).sum() / ((label == c).sum() + (guess == c).sum()) for c in (0, 1)]
+        assert got[None if held == 3 else held] == pytest.approx(np.mean(f1))
