@@ -3,18 +3,23 @@
 A good document should beat a poor one: with a linear score s, the chance that a beats b is
 sigmoid(s(a) - s(b)), so the weights follow from logistic regression on feature differences
 of (good, poor) pairs. The cut lies half-way between a low quantile of the scores of good
-documents and a high one of poor documents, so few good documents are lost. Features and scores are built-in SQL functions, so
+documents and a high one of poor documents, so few good documents are lost. Weights and cut
+follow from all labelled documents. Features and scores are built-in SQL functions, so
 scoring is one pass without a shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ordered import exact_quantiles
+from ..sources.workspace import materialize, run_dir
 from .columns import without
 
 CUT_SCORE = 0.7
@@ -22,9 +27,13 @@ CUT_SCORE = 0.7
 
 @dataclass(frozen=True)
 class QualitySpec:
-    """``sample`` bounds the labelled documents of each class that the weights are fitted on."""
+    """``group`` is about how many documents of the larger class meet in one task to form pairs.
 
-    sample: int = 4000
+    ``least_partners`` is how many of the rarer class join them, or all that there are.
+    """
+
+    group: int = 20_000
+    least_partners: int = 1000
     pairs_for_each: int = 10
     good_quantile: float = 0.001
     poor_quantile: float = 0.98
@@ -78,50 +87,101 @@ def with_features(docs: DataFrame, text: str, out: str) -> DataFrame:
     return docs.withColumn(out, F.struct(*[c.cast("double").alias(n) for n, c in columns.items()]))
 
 
-def fit_pairs(good: np.ndarray, poor: np.ndarray, spec: QualitySpec) -> np.ndarray:
-    """Bradley-Terry weights: logistic loss on differences of pairs, by Newton steps with a ridge."""
-    draw = np.random.default_rng(spec.seed)
+def pairs(good: np.ndarray, poor: np.ndarray, spec: QualitySpec, seed: int) -> np.ndarray:
+    """Differences of (good, poor) pairs; every row of the larger side is in ``spec.pairs_for_each`` of them."""
+    draw = np.random.default_rng(seed)
     size = spec.pairs_for_each * max(len(good), len(poor))
-    difference = good[draw.integers(len(good), size=size)] - poor[draw.integers(len(poor), size=size)]
-    weights = np.zeros(good.shape[1])
+
+    def deal(n: int) -> np.ndarray:
+        return np.argsort(draw.random((-(-size // n), n)), axis=1).reshape(-1)[:size]
+
+    return good[deal(len(good))] - poor[deal(len(poor))]
+
+
+def loss_terms(difference: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The number of pairs, then the summed gradient and curvature of their logistic loss, in one row."""
+    p = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
+    curvature = (difference * (p * (1 - p))[:, None]).T @ difference
+    return np.concatenate([[len(difference)], difference.T @ p, curvature.reshape(-1)])
+
+
+def newton(terms: Callable[[np.ndarray], np.ndarray], width: int, ridge: float) -> np.ndarray:
+    """Weights of the least logistic loss with a ridge; ``terms`` gives the sums of ``loss_terms`` at some weights."""
+    weights = np.zeros(width)
     for _ in range(40):
-        p = 1 / (1 + np.exp(np.clip(difference @ weights, -30, 30)))
-        gradient = difference.T @ p / size - spec.ridge * weights
-        curvature = (difference * (p * (1 - p))[:, None]).T @ difference / size
-        step = np.linalg.solve(curvature + spec.ridge * np.eye(len(weights)), gradient)
+        total = terms(weights)
+        gradient, curvature = total[1:width + 1] / total[0], total[width + 1:].reshape(width, width) / total[0]
+        step = np.linalg.solve(curvature + ridge * np.eye(width), gradient - ridge * weights)
         weights += step
         if np.abs(step).max() < 1e-8:
             break
     return weights
 
 
+def fit_pairs(good: np.ndarray, poor: np.ndarray, spec: QualitySpec) -> np.ndarray:
+    """Bradley-Terry weights: logistic loss on differences of pairs, by Newton steps with a ridge."""
+    difference = pairs(good, poor, spec, spec.seed)
+    return newton(lambda weights: loss_terms(difference, weights), good.shape[1], spec.ridge)
+
+
+def fit_groups(groups: DataFrame, scale: np.ndarray, spec: QualitySpec) -> np.ndarray:
+    """``fit_pairs`` over rows of (group, good, poor), each side the flat features of its documents."""
+    width = len(scale)
+
+    def terms(weights: np.ndarray) -> np.ndarray:
+        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            total = np.zeros(1 + width + width * width)
+            for batch in batches:
+                for group, good, poor in zip(batch["group"], batch["good"], batch["poor"], strict=True):
+                    if len(good) and len(poor):
+                        sides = (np.asarray(side).reshape(-1, width) / scale for side in (good, poor))
+                        total += loss_terms(pairs(*sides, spec, spec.seed + int(group)), weights)
+            yield pd.DataFrame({"total": [total]})
+
+        return np.sum([r["total"] for r in groups.mapInPandas(run, "total array<double>").collect()], axis=0)
+
+    return newton(terms, width, spec.ridge)
+
+
 def fit(docs: DataFrame, labels: DataFrame, spec: QualitySpec = QualitySpec(), key: str = "doc_id",
         text: str = "text", label: str = "quality") -> QualityModel:
-    """Learn from documents whose ``label`` is 1 (good) or 0 (poor).
+    """Learn from all documents whose ``label`` is 1 (good) or 0 (poor).
 
-    At most about ``spec.sample`` documents of each class are used, chosen by a hash of
-    their key. With one class missing, every document gets the cut score.
+    Documents are dealt to groups by a hash of their key, and pairs are formed within a
+    group. If one class is rare, its documents are in several groups, so that every
+    document of the other finds a partner. With one class missing, every document gets
+    the cut score.
     """
+    spark = docs.sparkSession
     known = (labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull())
-             .groupBy(F.col(key).alias("__key")).agg(F.min(label).alias("__label")))
-    counts = {r["__label"]: r["count"] for r in known.groupBy("__label").count().collect()}
+             .groupBy(F.col(key).alias("__key")).agg(F.min(label).cast("int").alias("label")))
     names = list(feature_columns(F.lit("")))
     cut = float(np.log(CUT_SCORE / (1 - CUT_SCORE))) + 1e-9
+    labelled = with_features(docs.select(key, text).join(known, F.col(key) == F.col("__key")), text, "__f")
+    folder = run_dir(spark, "quality")
+    rows = materialize(spark, labelled.select("label", F.xxhash64("__key", F.lit(spec.seed)).alias("hash"),
+                                              F.array(*[F.col(f"__f.{n}") for n in names]).alias("features")),
+                       f"{folder}/features")
+    counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return QualityModel(dict.fromkeys(names, 0.0), cut)
-    rank = F.pmod(F.xxhash64("__key", F.lit(spec.seed)), F.lit(1_000_003)) / 1_000_003
-    chosen = known.filter(rank < F.when(F.col("__label") == 1, spec.sample / counts[1])
-                          .otherwise(spec.sample / counts[0]))
-    # The sample has a bound, so it may go to every task.
-    sample = docs.select(key, text).join(F.broadcast(chosen), F.col(key) == F.col("__key"))
-    rows = with_features(sample, text, "__f").select("__label", "__f.*").toPandas()
-    good, poor = (rows.loc[rows["__label"] == k, names].to_numpy() for k in (1, 0))
-    if not len(good) or not len(poor):
-        return QualityModel(dict.fromkeys(names, 0.0), cut)
-    scale = np.vstack([good, poor]).std(axis=0)
-    scale[scale < 1e-9] = 1.0
-    weights = fit_pairs(good / scale, poor / scale, spec) / scale
-    threshold = (np.quantile(good @ weights, spec.good_quantile) + np.quantile(poor @ weights, spec.poor_quantile)) / 2
+    spread = rows.agg(*[F.stddev_pop(F.col("features")[k]) for k in range(len(names))]).first()
+    scale = np.array([s if s >= 1e-9 else 1.0 for s in spread])
+
+    n_groups = -(-max(counts.values()) // spec.group)
+    copies = {k: min(n_groups, -(-n_groups * spec.least_partners // n)) for k, n in counts.items()}
+    places = F.sequence(F.lit(0), F.when(F.col("label") == 1, copies[1]).otherwise(copies[0]) - 1)
+    dealt = rows.select("label", "features", F.explode(places).alias("copy"), "hash").withColumn(
+        "group", F.pmod(F.pmod("hash", F.lit(n_groups)) + F.col("copy"), F.lit(n_groups)))
+    # A set order, so that the same documents always form the same pairs.
+    good, poor = (F.flatten(F.sort_array(F.collect_list(F.when(F.col("label") == k, F.col("features"))))) for k in (1, 0))
+    groups = materialize(spark, dealt.groupBy("group").agg(good.alias("good"), poor.alias("poor")), f"{folder}/groups")
+    weights = fit_groups(groups, scale, spec) / scale
+
+    margin = sum((F.lit(float(w)) * F.col("features")[k] for k, w in enumerate(weights)), F.lit(0.0))
+    ends = {1: spec.good_quantile, 0: spec.poor_quantile}
+    found = exact_quantiles(rows.select("label", margin.alias("margin")), ["label"], "margin", list(ends.values()))
+    threshold = sum(r["quantile"] for r in found.collect() if r["level"] == ends[r["label"]]) / 2
     return QualityModel(dict(zip(names, map(float, weights), strict=True)), cut - float(threshold))
 
 
