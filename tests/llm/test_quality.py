@@ -15,7 +15,7 @@ def test_pairs_recover_the_better_side():
     assert weights[0] > 1 and abs(weights[1]) < 0.3
 
 
-def test_every_labelled_document_counts(spark):
+def test_every_labelled_document_counts(spark, monkeypatch):
     # Made-up texts: a third of them is poor.
     texts = [(i, "Some plain words follow here. " * (1 + i % 7) if i % 3 else "$$ ## !! " * (1 + i % 5), int(i % 3 > 0))
              for i in range(3000)]
@@ -28,11 +28,8 @@ def test_every_labelled_document_counts(spark):
         seen.append([(len(r.good) // width, len(r.poor) // width) for r in groups.collect()])
         return original(groups, scale, spec)
 
-    quality.fit_groups = spy
-    try:
-        model = quality.fit(docs, docs.select("doc_id", "quality"), quality.QualitySpec(group=100, least_partners=10))
-    finally:
-        quality.fit_groups = original
+    monkeypatch.setattr(quality, "fit_groups", spy)
+    model = quality.fit(docs, docs.select("doc_id", "quality"), quality.QualitySpec(group=100, least_partners=10))
     assert len(seen[0]) == 20 and sum(g for g, _ in seen[0]) == 2000 and sum(p for _, p in seen[0]) >= 1000
     assert all(poor for _, poor in seen[0])
     rows = quality.with_quality(docs, model).collect()
