@@ -7,6 +7,10 @@ replaces exactly those buckets (dynamic partition overwrite). Every merge used
 here is idempotent (latest-wins by timestamp, set unions of seen keys), so a
 micro-batch replayed after a restart rewrites the same rows: the stream's
 checkpoint keeps the source offsets, and replays neither lose nor repeat rows.
+
+Keys are spread over all buckets, so a micro-batch rewrites about the whole table. A
+micro-batch therefore takes a set share of what the source holds, not a set number of
+files: the number of rewrites stays the same however large the table is.
 """
 
 from __future__ import annotations
@@ -20,6 +24,8 @@ from pyspark.sql import types as T
 from ..sources.workspace import path_exists
 
 BUCKETS = 64
+#: A micro-batch takes at least this many bytes, and at least this share of the source.
+BATCH_BYTES, BATCH_SHARE = 1 << 30, 0.5
 
 
 def bucket_of(key: str, buckets: int = BUCKETS):
@@ -48,14 +54,23 @@ def upsert_buckets(batch: DataFrame, path: str, staging: str, key: str,
     buckets, with ``schema``'s columns (``bucket`` excluded). ``staging`` must be
     unique to the micro-batch. If it is complete, the batch was stopped while its buckets
     were being replaced: the table may lack some then, so they are taken from there as they
-    are and not merged again.
+    are and not merged again. The first batch replaces nothing, so it is written directly.
     """
     spark = batch.sparkSession
+    if not path_exists(spark, path):
+        first = merge(spark.createDataFrame([], with_bucket(schema)).drop("bucket"), batch)
+        write_buckets(first.withColumn("bucket", bucket_of(key, buckets)), path)
+        return
     if not path_exists(spark, f"{staging}/_SUCCESS"):
         if not stage_buckets(batch, path, staging, key, merge, schema, buckets):
             return
-    (spark.read.schema(with_bucket(schema)).parquet(staging)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path))
+    write_buckets(spark.read.schema(with_bucket(schema)).parquet(staging), path)
+
+
+def write_buckets(rows: DataFrame, path: str) -> None:
+    """Replace the buckets that ``rows`` has."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(path))
 
 
 def stage_buckets(batch: DataFrame, path: str, staging: str, key: str,
@@ -81,11 +96,15 @@ def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None],
     query.awaitTermination()
 
 
-def read_table_stream(spark: SparkSession, path: str, schema, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet table at ``path``: a folder of files, or a single file (its folder, glob-filtered)."""
+def read_table_stream(spark: SparkSession, path: str, schema, batch_bytes: int | None = None) -> DataFrame:
+    """Stream the Parquet table at ``path``: a folder of files, or a single file (its folder, glob-filtered).
+
+    A micro-batch takes files of about ``batch_bytes``, by default as BATCH_BYTES and BATCH_SHARE say.
+    """
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    size = batch_bytes or max(BATCH_BYTES, int(fs.getContentSummary(jvm_path).getLength() * BATCH_SHARE) + 1)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", size)
     if fs.getFileStatus(jvm_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", jvm_path.getName()).parquet(jvm_path.getParent().toString())

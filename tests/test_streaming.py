@@ -1,5 +1,6 @@
 """Streaming upserts equal the batch jobs, whatever the micro-batch split, and survive restarts."""
 
+import os
 import tempfile
 
 import pytest
@@ -10,7 +11,14 @@ from quillmark.operators import bayes as NB
 from quillmark.operators import design, prep
 from quillmark.plans import ingest
 from quillmark.sources.tables import Tables
-from quillmark.streaming import jobs
+from quillmark.streaming import jobs, upsert
+
+
+@pytest.fixture(autouse=True)
+def many_batches(monkeypatch):
+    """Every file is a micro-batch of its own, however small the tables are."""
+    monkeypatch.setattr(upsert, "BATCH_BYTES", 1)
+    monkeypatch.setattr(upsert, "BATCH_SHARE", 0)
 
 
 def rows(df, cols):
@@ -73,3 +81,10 @@ def test_score_stream_equals_batch_scores(spark, folder):
     assert g.keys() == w.keys()
     for k in w:
         assert g[k][0] == pytest.approx(w[k][0], rel=1e-12) and g[k][1] == w[k][1]
+
+
+def test_first_batch_is_written_once(spark):
+    src = split_copy(spark, str(data_dir() / "sf0.01"), "essays", 1)
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    assert jobs.stream_ingest_essays(spark, src, state_dir=state).count() > 0
+    assert os.listdir(f"{state}/essays") and not os.path.exists(f"{state}/staging")
