@@ -88,3 +88,18 @@ def test_first_batch_is_written_once(spark):
     state = tempfile.mkdtemp(prefix="stream-state-")
     assert jobs.stream_ingest_essays(spark, src, state_dir=state).count() > 0
     assert os.listdir(f"{state}/essays") and not os.path.exists(f"{state}/staging")
+
+
+def test_batches_do_not_grow_in_number_with_the_files(spark, monkeypatch):
+    src = split_copy(spark, str(data_dir() / "sf0.01"), "essay_labels", 12)
+
+    def batches():
+        state = tempfile.mkdtemp(prefix="stream-state-")
+        got = jobs.stream_label_upserts(spark, src, state_dir=state)
+        commits = [f for f in os.listdir(f"{state}/checkpoint/commits") if f.isdigit()]
+        return len(commits), rows(got, ["essay_id", "label", "labeled_at", "n_records"])
+
+    each_file, want = batches()
+    monkeypatch.setattr(upsert, "BATCH_SHARE", 0.5)
+    halves, got = batches()
+    assert each_file == 12 and halves <= 3 and got == want
