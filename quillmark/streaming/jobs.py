@@ -130,8 +130,8 @@ def stream_score_essays(spark: SparkSession, root: str, state_dir: str | None =
     t = Tables(spark, root)
     _, sums = NB.class_term_sums(design.training_rows(t))
     deltas = NB.delta_weights(sums[0], [(1.0, False)])
-    tests = prep.test_essays(t.essays)
-    ids = t.essays.select("essay_id").distinct()
+    # Looked up by every micro-batch, so resolved once.
+    tests = workspace.materialize(spark, prep.test_essays(t.essays), workspace.run_dir(spark, "test_essays"))
     schema = t.essay_vectors.schema
     stream = U.read_table_stream(spark, table_path(root, "essay_vectors"), schema)
 
@@ -139,8 +139,8 @@ def stream_score_essays(spark: SparkSession, root: str, state_dir: str | None =
         return old.unionByName(new.join(old.select("essay_id"), "essay_id", "left_anti"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = prep.distinct_vectors(batch).join(ids, "essay_id", "left_semi")
-        (prep.distinct_vectors(batch).filter(~valid_vector()).withColumn("reason", vector_problem())
+        rows = prep.distinct_vectors(batch)
+        (rows.filter(~valid_vector()).withColumn("reason", vector_problem())
          .write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={batch_id}"))
         good = rows.filter(valid_vector()).join(tests, "essay_id", "left_semi")
         scored = NB.score_deltas(good, deltas[None], ["essay_id"]).select(
