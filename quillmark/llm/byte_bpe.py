@@ -12,6 +12,7 @@ import base64
 import os
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,7 @@ class ByteBpe:
         self.processor = SentencePieceProcessor(model_proto=model)
         size = self.processor.get_piece_size() - 1
         self.pieces = [to_bytes(self.processor.id_to_piece(i)) for i in range(size)]
+        self.table = pa.array(self.pieces, pa.large_binary())
         # A token that merging alone cannot reach still stands for the pre-token equal to it.
         self.whole = {token: i for i, token in enumerate(self.pieces)}
         self.split = regex.compile(SPLIT_PATTERN).findall
@@ -92,8 +94,12 @@ class ByteBpe:
         return b"".join([known[p] if p in known else found[p] for p in parts])
 
     def decode(self, ids: bytes | None) -> bytes:
-        pieces = self.pieces
-        return b"".join([pieces[i] for i in memoryview(ids or b"").cast("I")])
+        if not ids:
+            return b""
+        # The pieces taken lie one after another in a single buffer.
+        taken = self.table.take(pa.array(np.frombuffer(ids, "<u4")))
+        _, ends, data = taken.buffers()
+        return data[:np.frombuffer(ends, np.int64)[len(taken)]].to_pybytes()
 
 
 def pack(ids: list[int]) -> bytes:
