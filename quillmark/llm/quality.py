@@ -157,7 +157,9 @@ def fit(docs: DataFrame, labels: DataFrame, spec: QualitySpec = QualitySpec(), k
              .groupBy(F.col(key).alias("__key")).agg(F.min(label).cast("int").alias("label")))
     names = list(feature_columns(F.lit("")))
     cut = float(np.log(CUT_SCORE / (1 - CUT_SCORE))) + 1e-9
-    labelled = with_features(docs.select(key, text).join(known, F.col(key) == F.col("__key")), text, "__f")
+    # Documents are measured before they meet their labels, so that no text is shuffled.
+    measured = with_features(docs.select(key, text), text, "__f").drop(text)
+    labelled = measured.join(known.hint("shuffle_hash"), F.col(key) == F.col("__key"))
     folder = run_dir(spark, "quality")
     rows = materialize(spark, labelled.select("label", F.xxhash64("__key", F.lit(spec.seed)).alias("hash"),
                                               F.array(*[F.col(f"__f.{n}") for n in names]).alias("features")),

@@ -36,6 +36,21 @@ def test_every_labelled_document_counts(spark, monkeypatch):
     assert all((r.score >= quality.CUT_SCORE) == (r.quality == 1) for r in rows)
 
 
+def test_texts_are_not_shuffled(spark, monkeypatch):
+    # Made-up texts.
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.repeat(F.lit("$ word "), (F.col("id") % 9).cast("int")).alias("text"))
+    plans, original = [], quality.materialize
+
+    def spy(session, rows, path):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return original(session, rows, path)
+
+    monkeypatch.setattr(quality, "materialize", spy)
+    quality.fit(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")))
+    above_join = plans[0].split("Join Inner")[0]
+    assert "regexp_replace" not in above_join and "regexp_replace" in plans[0]
+
+
 def test_held_out_accuracy(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
