@@ -15,8 +15,8 @@ from quillmark.sources.workspace import materialize, run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~quality.held_out())
+    """Drop documents that the quality classifier rejects; it learns from every labelled document."""
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     everything = spark.read.parquet(f"{sf_dir}/documents.parquet")
     scored = quality.with_quality(docs, quality.fit(everything, labels), out="__quality")
     return scored.filter(F.col("__quality") >= quality.CUT_SCORE).drop("__quality")
