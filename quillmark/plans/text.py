@@ -34,9 +34,7 @@ def _current(spark: SparkSession, root: str) -> DataFrame:
 
 def essay_length_stats(spark: SparkSession, root: str) -> DataFrame:
     """Character and word length statistics per current essay."""
-    cols = TX.length_columns(F.col("text"))
-    return _current(spark, root).select("essay_id", *[cols[c].alias(c) for c in (
-        "n_chars", "n_words", "avg_word_len", "std_word_len", "chars_per_word")])
+    return TX.measured(_current(spark, root), ["essay_id"], TX.length_measures(F.col("text")))
 
 
 def essay_pattern_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -57,28 +55,24 @@ def essay_vocab_patterns(spark: SparkSession, root: str) -> DataFrame:
 
 def essay_sentence_stats(spark: SparkSession, root: str) -> DataFrame:
     """Sentence count and sentence-length statistics per current essay."""
-    cols = TX.sentence_columns(F.col("text"))
-    return _current(spark, root).select("essay_id", *[v.alias(k) for k, v in cols.items()])
+    return TX.measured(_current(spark, root), ["essay_id"], TX.sentence_measures(F.col("text")))
 
 
 def essay_lexical_diversity(spark: SparkSession, root: str) -> DataFrame:
     """Type-token ratio, hapax share and repeated-bigram rate per current essay."""
-    cols = TX.lexical_columns(F.col("text"))
-    return _current(spark, root).select("essay_id", *[v.alias(k) for k, v in cols.items()])
+    return TX.measured(_current(spark, root), ["essay_id"], TX.lexical_measures(F.col("text")))
 
 
 def essay_style_nine(spark: SparkSession, root: str) -> DataFrame:
     """Nine stylometric measures per current essay."""
-    cols = TX.style_columns(F.col("text"))
-    return _current(spark, root).select("essay_id", *[v.alias(k) for k, v in cols.items()])
+    return TX.measured(_current(spark, root), ["essay_id"], TX.style_measures(F.col("text")))
 
 
 def windowed_style_features(spark: SparkSession, root: str, n_tokens: int = 180) -> DataFrame:
     """The nine stylometric measures on each essay's first ``n_tokens`` tokens (text kept as is)."""
     window = TX.first_tokens(F.col("text"), n_tokens)
-    cols = TX.style_columns(F.col("window"))
-    return (_current(spark, root).select("essay_id", window.alias("window"))
-            .select("essay_id", *[v.alias(k) for k, v in cols.items()]))
+    rows = _current(spark, root).select("essay_id", window.alias("window"))
+    return TX.measured(rows, ["essay_id"], TX.once(F.col("window"), TX.style_measures))
 
 
 def structural_feature_block(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -102,3 +102,9 @@ def test_char_ngrams_are_all_shifted_slices(spark):
     chars = F.regexp_extract_all(F.col("text"), F.lit(r"(?s)."), 0)
     got = [r[0] for r in df.select(char_ngrams(chars, 3)).collect()]
     assert got == [["abc", "bcd", "cde"], []]
+
+
+def test_measures_split_a_text_once(spark):
+    rows = spark.createDataFrame([(1, SAMPLE)], "essay_id int, text string")
+    plan = TX.measured(rows, ["essay_id"], TX.style_measures(F.col("text")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") <= 5 and plan.count("array_sort(") + plan.count("sort_array(") == 2
