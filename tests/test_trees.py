@@ -4,10 +4,12 @@ import hashlib
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir
 from learner_data import LearnerData
 from quillmark.operators import design
+from quillmark.operators import trees as vectors
 from quillmark.plans import trees
 from quillmark.sources.tables import Tables
 
@@ -88,3 +90,18 @@ def test_forest_job_labels_the_template(spark, tmp_path):
     assert {r.essay_id for r in rows} == set(tm["essay_id"]) and {r.label for r in rows} <= {0, 1}
     lowest = min((r.probability for r in rows if r.label), default=1.0)
     assert all(r.probability < lowest for r in rows if not r.label)
+
+
+def test_small_files_do_not_meet_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "VECTORS_PER_TASK", 15)
+    rows = spark.range(100).select(F.col("id").cast("string").alias("essay_id"), F.array(F.lit(1)).alias("term_ids"),
+                                   F.array(F.lit(1.0)).alias("weights"))
+    # Reads many small files in one task, as a cluster does with more files than cores.
+    monkeypatch.setattr(vectors, "text_partitions", lambda _: 32)
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert vectors.vector_rows(rows, ["essay_id"]).rdd.getNumPartitions() == 7
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
