@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.workspace import materialize, run_dir
+
 #: Units of measure and money that a question may swap.
 UNITS = ("mm", "cm", "m", "km", "in", "ft", "yd", "mi", "mg", "g", "kg", "lb", "lbs", "oz", "ml", "l", "mph", "kmh",
          "metres", "meters", "kilometres", "kilometers", "miles", "feet", "inches", "yards", "grams", "kilograms",
@@ -34,7 +36,8 @@ class TemplateSpec:
 
     window: int = 8
     share: float = 0.4
-    #: Benchmark windows up to this many rows (about 60 MB) are sent to every task, more are joined by shuffle.
+    #: Benchmark windows and keys of documents up to this many rows (about 60 MB) are sent to every task,
+    #: more are joined by shuffle.
     broadcast_rows: int = 2_000_000
 
 
@@ -98,6 +101,11 @@ def benchmark_windows(benchmark: DataFrame, spec: TemplateSpec, item: str, text:
     return rows.select("item", "item_at", "item_windows", "size", F.inline(kinds))
 
 
+def sent_whole(rows: DataFrame, spec: TemplateSpec = TemplateSpec()) -> DataFrame:
+    """``rows``, sent to every task if they are few, so that a join with them leaves the documents where they are."""
+    return F.broadcast(rows) if rows.count() <= spec.broadcast_rows else rows
+
+
 def template_matches(docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec, key: str, item: str,
                      text: str) -> DataFrame:
     """doc, at, item, item_at, item_windows, slots for each equal pair of windows."""
@@ -121,7 +129,9 @@ def slot_conflicts(matches: DataFrame, docs: DataFrame, benchmark: DataFrame, sp
               .agg(F.collect_set(F.struct("at", "item_at")).alias("places")))
     questions = benchmark.select(F.col(item).alias("item"), raw_words(F.col(text)).alias("asked"),
                                  template_words(F.col(text)).alias("template"))
-    texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    named = sent_whole(places.select(F.col("doc").alias("named")).distinct(), spec)
+    texts = (docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+             .join(named, F.col("doc").eqNullSafe(F.col("named")), "left_semi"))
     rows = (texts.join(places.withColumnRenamed("doc", "found").hint("shuffle_hash"),
                        F.col("doc").eqNullSafe(F.col("found")))
             .join(questions.withColumnRenamed("item", "question"), F.col("item").eqNullSafe(F.col("question")))
@@ -150,10 +160,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, spec: TemplateSpec = Tem
     Whole texts are searched. Null and empty texts, on either side, match nothing. Repeated
     rows count once, null keys are a key of their own, and other columns are ignored.
     """
-    matches = (template_matches(docs, benchmark, spec, key, item, text)
-               .withColumn("shift", F.col("at") - F.col("item_at")))
+    spark = docs.sparkSession
+    matches = materialize(spark, template_matches(docs, benchmark, spec, key, item, text)
+                          .withColumn("shift", F.col("at") - F.col("item_at")), f"{run_dir(spark, 'decontamination')}/matches")
     conflicts = slot_conflicts(matches, docs, benchmark, spec, key, item, text)
-    same = [matches[c].eqNullSafe(conflicts[c]) for c in ("doc", "item", "shift")]
+    conflicts = conflicts.toDF("bad_doc", "bad_item", "bad_shift")
+    same = [F.col(c).eqNullSafe(F.col(f"bad_{c}")) for c in ("doc", "item", "shift")]
     good = matches.join(conflicts, same[0] & same[1] & same[2], "left_anti")
     return (good.groupBy(F.col("doc").alias(key), F.col("item").alias(item))
             .agg(F.countDistinct("item_at").alias("n_windows"), F.max("item_windows").alias("item_windows"))

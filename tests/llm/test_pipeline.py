@@ -44,3 +44,16 @@ def test_quality_stage_learns_from_all_open_labels(spark, monkeypatch, tmp_path)
     monkeypatch.setattr(quality, "fit_groups", spy)
     corpus_pipeline.keep_good(spark, docs, str(tmp_path))
     assert seen == [docs.count()]
+
+
+def test_decontamination_leaves_documents_in_place(spark, tmp_path):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+
+    # Made-up documents, one of which repeats a made-up question with another name.
+    question = "How many apples does Anna carry home if she buys twelve and eats three?"
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(i, f"Plain text number {i} about nothing in particular.") for i in range(50)] + [(50, question.replace("Anna", "Berta"))]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    out = corpus_pipeline.drop_benchmark(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert sorted(r.doc_id for r in out.collect()) == list(range(50))
+    assert "Exchange hashpartitioning" not in out._jdf.queryExecution().toString()
