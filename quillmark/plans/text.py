@@ -23,6 +23,7 @@ from ..operators.text_features import (
     structural_columns,
     tfidf_rows,
 )
+from ..operators.trees import releasing
 from ..sources import workspace
 from ..sources.saved import SavedTable
 from ..sources.tables import Tables
@@ -177,6 +178,7 @@ def char_ngram_hash(spark: SparkSession, root: str, n_min: int = 3, n_max: int =
     return char_ngram_counts(_current(spark, root), n_min, n_max, buckets)
 
 
+@releasing
 def char_lm_odds(spark: SparkSession, root: str, order: int = 3, k: int = 5, seed: int = 42) -> DataFrame:
     """Mean and total log-odds of machine against human from per-class character models, per current essay.
 
@@ -190,4 +192,4 @@ def char_lm_odds(spark: SparkSession, root: str, order: int = 3, k: int = 5, see
     essays = _current(spark, root)
     folds = assign_folds(prep.labelled_essays(t.essays, t.essay_labels), k, seed)
     rows = essays.join(folds, "essay_id", "left").select("essay_id", "text", "label", "fold")
-    return log_odds(rows, order)
+    return log_odds(rows, order, k)

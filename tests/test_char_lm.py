@@ -8,6 +8,7 @@ import pytest
 
 from conftest import data_dir
 from oracle import reference_sql, run_duckdb
+from quillmark.operators import charlm
 from quillmark.plans import text
 
 
@@ -45,3 +46,19 @@ def test_char_lm_odds_matches_python(spark, folder):
         assert got[e]["total_log_odds"] == pytest.approx(tot, rel=1e-9, abs=1e-9)
         assert got[e]["n_grams"] == count
         assert got[e]["mean_log_odds"] == pytest.approx(tot / count if count else 0.0, rel=1e-9, abs=1e-12)
+
+
+def test_model_in_parts_and_counts_once_a_gram(spark, monkeypatch):
+    rows = [(f"e{i}", ("abcab" if i % 2 else "cabbá𝒳ab") * 30, i % 2, i % 3) for i in range(12)] + [("new", "abcabd𝒳", None, None), ("short", "ab", None, None)]
+    essays = spark.createDataFrame(rows, "essay_id string, text string, label int, fold int").coalesce(1)
+    counts = charlm.gram_counts(essays, 3, 3)
+    grams = {t[i:i + 3] for _, t, label, _ in rows if label is not None for i in range(len(t) - 2)}
+    assert counts.filter("kind = 0").count() == len(grams)
+    whole = {r["essay_id"]: r for r in charlm.log_odds(essays, 3, 3).collect()}
+    monkeypatch.setattr(charlm, "MOST_KEYS", 5)
+    parts = {r["essay_id"]: r for r in charlm.log_odds(essays, 3, 3).collect()}
+    assert whole.keys() == parts.keys() == {r[0] for r in rows}
+    for e, r in whole.items():
+        assert parts[e]["total_log_odds"] == pytest.approx(r["total_log_odds"], abs=1e-9)
+        assert parts[e]["n_grams"] == r["n_grams"]
+    assert whole["short"]["n_grams"] == 0 and whole["new"]["total_log_odds"] != 0
