@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,18 @@ def test_tasks_do_not_change_the_trees(spark):
     assert one[0].losses != one[1].losses
 
 
+def test_a_task_sends_one_row_for_each_part_and_model():
+    n, terms = 300, 40
+    rows = pa.RecordBatch.from_pydict({
+        "hash": np.arange(n), "label": np.arange(n) % 2.0, "weight": np.ones(n), "held": np.arange(n) % 10 == 0,
+        "term_ids": [list(range(1, terms + 1))] * n, "weights": pa.array([[1 + i % 9] * terms for i in range(n)], pa.list_(pa.int16())),
+        "margins": [[0.0, 0.0]] * n})
+    models = [boosting.Growing(seed, tree=boosting.Tree(), open=[0]) for seed in (1, 2)]
+    sent = pa.Table.from_batches(boosting.level_sums(models, boosting.BoostSpec(row_share=1.0, column_share=1.0), 3, True)(iter([rows])))
+    assert sorted(zip(sent["part"].to_pylist(), sent["model"].to_pylist(), strict=True)) == [(p, m) for p in range(3) for m in range(2)]
+    assert sum(len(keys) for keys in sent["key"].to_pylist()) == 2 * (terms * 9 + 3 + 1)
+
+
 def test_validation_loss_falls_over_several_rounds(fitted):
     _, model = fitted
     n_trees = len(model.trees)
