@@ -116,3 +116,16 @@ def test_auc_counts_every_pair(spark):
         good = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
         assert (got[g].n_pos, got[g].n_neg) == (len(pos), len(neg))
         assert got[g].auc == pytest.approx(good / (len(pos) * len(neg)), rel=1e-12)
+
+
+def test_leaves_follow_every_split():
+    draw = np.random.default_rng(5)
+    dense = draw.integers(0, 6, (200, 3)) * (draw.random((200, 3)) < 0.6)
+    row, term = np.nonzero(dense)
+    entries = boosting.Entries.of(np.searchsorted(row, np.arange(201)), term, dense[row, term])
+    tree = boosting.Tree()
+    left, right = tree.split(0, 1, 2, (0.1, 0.2))
+    tree.split(right, 0, 4, (0.3, 0.4))
+    tree.split(left, 2, 1, (0.5, 0.6))
+    want = [(0.4 if a >= 4 else 0.3) if b >= 2 else (0.6 if c >= 1 else 0.5) for a, b, c in dense]
+    assert tree.margins(entries).tolist() == want
